@@ -114,3 +114,13 @@ def read_table(spark: SparkSession, path: str, name: str = "data") -> DataFrame:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     return current_version(spark, path) is not None
+
+
+def stage_version(spark: SparkSession, path: str) -> str:
+    """Reserve a new, unpublished version folder; readers ignore it until committed."""
+    return f"{path}/{_next_version(spark, path)}"
+
+
+def commit_version(spark: SparkSession, path: str, vdir: str, note: str = "") -> None:
+    """Publish a staged version folder (all tables written into it become visible at once)."""
+    _commit(spark, path, vdir.rstrip("/").rsplit("/", 1)[-1], note)

@@ -45,3 +45,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/spendmart/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFrame:
+    """Write ``df`` once to the run folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from Parquet, not from the
+    feed) and hands later steps plain columns, which keeps query plans small.
+    """
+    path = f"{run_dir}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
