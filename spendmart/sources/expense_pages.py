@@ -17,26 +17,34 @@ from spendmart.contracts import EXPENSE_NAMES, LOAD_KEY
 from spendmart.functions.text import blank_as_null
 
 
+# One flat JSON object (values are strings, numbers, booleans, null or flat arrays):
+# braces inside strings are skipped, possessive quantifiers keep the match linear.
+_FLAT_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
+
+
 def successful_pages(pages: DataFrame) -> DataFrame:
-    """Latest successful attempt per (load, offset), with its parsed header and items."""
+    """Latest successful attempt per (load, offset), with its header and raw body."""
     parsed = pages.where(F.col("status_code") == 200).select(
-        *LOAD_KEY, "page_offset", "attempt", F.try_parse_json("body").alias("_v")
+        *LOAD_KEY, "page_offset", "attempt", "body", F.try_parse_json("body").alias("_v")
     )
     parsed = parsed.select(
         *LOAD_KEY,
         "page_offset",
         "attempt",
+        "body",
         F.try_variant_get("_v", "$.hasMore", "boolean").alias("has_more"),
-        F.try_variant_get("_v", "$.items", "array<variant>").alias("items"),
-    ).where(F.col("items").isNotNull() & F.col("has_more").isNotNull())
-    best = parsed.groupBy(*LOAD_KEY, "page_offset").agg(F.max_by(F.struct("attempt", "has_more", "items"), "attempt").alias("p"))
+        F.size(F.try_variant_get("_v", "$.items", "array<variant>")).alias("_n"),
+    ).where((F.col("_n") >= 0) & F.col("has_more").isNotNull())
+    best = parsed.groupBy(*LOAD_KEY, "page_offset").agg(
+        F.max_by(F.struct("attempt", "has_more", "_n", "body"), "attempt").alias("p")
+    )
     return best.select(
         *LOAD_KEY,
         "page_offset",
         F.col("p.attempt").alias("attempt"),
         F.col("p.has_more").alias("has_more"),
-        F.size("p.items").cast("int").alias("item_count"),
-        F.col("p.items").alias("items"),
+        F.col("p._n").cast("int").alias("item_count"),
+        F.col("p.body").alias("body"),
     )
 
 
@@ -90,21 +98,54 @@ def load_status(pages: DataFrame, read: DataFrame) -> DataFrame:
     )
 
 
+def _number_text(raw: F.Column, key: str) -> F.Column:
+    """The exact JSON text of ``key``'s value in a raw object when it is a number, else NULL."""
+    found = F.regexp_extract(raw, '"' + key + r'"\s*:\s*(-?[0-9][-+.eE0-9]*)', 1)
+    return F.when(found != "", found)
+
+
 def flatten(read: DataFrame) -> DataFrame:
     """One row per item of every page read: its position, its JSON text and 29 values as text.
 
     Values bind by exact key name; a missing key or JSON null gives NULL, extra keys
-    are ignored, numbers keep their JSON digits and strings of only white space
-    become NULL.  ``_va_custo_kind`` records whether the amount was a JSON string.
+    are ignored, strings of only white space become NULL and numbers keep their
+    exact JSON text (taken from the raw item, since parsed numbers lose trailing
+    zeros).  ``_va_custo_kind`` is ``NUMBER`` when the amount was a JSON number.
     """
-    items = read.select(*LOAD_KEY, "page_offset", F.posexplode("items").alias("item_index", "_item"))
-    values = [blank_as_null(F.try_variant_get("_item", f"$['{c}']", "string")).alias(c) for c in EXPENSE_NAMES]
-    kind = F.schema_of_variant(F.try_variant_get("_item", "$['va_custo']", "variant"))
+    parsed = read.select(
+        *LOAD_KEY,
+        "page_offset",
+        F.try_variant_get(F.try_parse_json("body"), "$.items", "array<variant>").alias("_items"),
+        F.regexp_extract_all(
+            F.regexp_extract("body", r'(?s)"items"\s*:\s*\[(.*)\]', 1), F.lit(_FLAT_OBJECT), 0
+        ).alias("_raw"),
+    )
+    # Raw texts line up with parsed items only when every item is a flat object.
+    parsed = parsed.withColumn(
+        "_raw",
+        F.when(F.size("_raw") == F.size("_items"), F.col("_raw")).otherwise(
+            F.array_repeat(F.lit(None).cast("string"), F.size("_items"))
+        ),
+    )
+    items = parsed.select(
+        *LOAD_KEY,
+        "page_offset",
+        F.posexplode(F.arrays_zip(F.col("_items").alias("v"), F.col("_raw").alias("r"))).alias("item_index", "_z"),
+    ).select(*LOAD_KEY, "page_offset", "item_index", F.col("_z.v").alias("_item"), F.col("_z.r").alias("_raw"))
+    values = [
+        F.coalesce(_number_text(F.col("_raw"), c), blank_as_null(F.try_variant_get("_item", f"$['{c}']", "string"))).alias(c)
+        for c in EXPENSE_NAMES
+    ]
+    amount_kind = F.when(
+        _number_text(F.col("_raw"), "va_custo").isNotNull()
+        | (F.col("_raw").isNull() & (F.schema_of_variant(F.try_variant_get("_item", "$['va_custo']", "variant")) != "STRING")),
+        F.lit("NUMBER"),
+    ).otherwise(F.lit("STRING"))
     return items.select(
         *LOAD_KEY,
         "page_offset",
         F.col("item_index").cast("int").alias("item_index"),
-        F.to_json("_item").alias("item"),
+        F.coalesce(F.col("_raw"), F.to_json("_item")).alias("item"),
         *values,
-        kind.alias("_va_custo_kind"),
+        amount_kind.alias("_va_custo_kind"),
     )

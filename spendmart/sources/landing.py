@@ -7,12 +7,13 @@ an archive (or a period) again swaps that folder and leaves the others alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendmart.contracts import EXPENSE_NAMES, EXPENSE_SCHEMA, RIDE_SCHEMA
 
-# CSV options that keep text exact both ways: RFC-style doubled quotes, no trimming,
-# NULL as an empty field and '' as a quoted empty field.
+# CSV options that keep text exact both ways: RFC-style doubled quotes and no trimming.
+# The writer puts NULL as an empty field and '' as a quoted empty field ("").
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -20,7 +21,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
@@ -39,10 +39,17 @@ def land_csv_snapshots(df: DataFrame, path: str, by: str = "archive") -> None:
     )
 
 
+# Spark's reader turns both an empty field and "" into NULL unless "" is read as a
+# marker; the marker (a NUL character) is turned back into '' for text columns.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv_snapshots(spark: SparkSession, path: str, by: str = "archive") -> DataFrame:
     """Read landed ride snapshots back with the raw ride contract's types."""
     schema = T.StructType(list(RIDE_SCHEMA.fields) + [T.StructField(by, T.StringType(), True)])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    text = [f.name for f in RIDE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in text})
 
 
 def land_json_by_period(df: DataFrame, path: str, period: tuple[str, str] = ("an_referencia", "me_referencia")) -> None:
