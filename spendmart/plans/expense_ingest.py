@@ -69,11 +69,17 @@ def rejected_records(typed: DataFrame, status: DataFrame) -> DataFrame:
     return bad.select(*LOAD_KEY, "page_offset", "item_index", "item", F.col("_reason").alias("reason"))
 
 
-def loadable_batch(typed: DataFrame, report: DataFrame) -> DataFrame:
-    """Good records of loads that passed, tagged with their load order (year, month, organisation)."""
+def loadable_batch(typed: DataFrame, report: DataFrame, order: DataFrame | None = None) -> DataFrame:
+    """Good records of loads that passed, tagged with their load order.
+
+    The order is (year, month, organisation) unless ``order`` gives each load an
+    ``_load`` value of its own (as the stream does: the order loads completed in).
+    """
     passed = report.where("passed").select(*LOAD_KEY)
     good = typed.where(F.col("_reason").isNull()).join(passed, LOAD_KEY, "left_semi")
-    return good.select(F.struct("ano", "mes", "organizacao").alias(LOAD_ORDER), *LOAD_KEY, *EXPENSE_NAMES)
+    if order is None:
+        return good.select(F.struct("ano", "mes", "organizacao").alias(LOAD_ORDER), *LOAD_KEY, *EXPENSE_NAMES)
+    return good.join(order.select(*LOAD_KEY, LOAD_ORDER), LOAD_KEY).select(LOAD_ORDER, *LOAD_KEY, *EXPENSE_NAMES)
 
 
 def apply_expense_loads(target: DataFrame, batch: DataFrame) -> DataFrame:

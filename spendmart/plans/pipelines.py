@@ -70,9 +70,12 @@ def ingest_rides(spark: SparkSession, lines: DataFrame, target: DataFrame, root:
     land_csv_snapshots(batch.select("archive", *RIDE_NAMES), f"{root}/landing/rides")
     path = f"{root}/raw_rides"
     current = current_or(spark, path, target.select(*RIDE_NAMES))
+    ledger = report.select("archive")
+    if TB.table_exists(spark, path):
+        ledger = TB.read_table(spark, path, "ledger").unionByName(ledger)
     final = RI.apply_deliveries(current, batch)
     deliveries = RI.delivery_report(current, batch, report)
-    TB.publish_tables(spark, path, {"data": final, "deliveries": deliveries})
+    TB.publish_tables(spark, path, {"data": final, "deliveries": deliveries, "ledger": ledger})
     return RideLoad(TB.read_table(spark, path), TB.read_table(spark, path, "deliveries"))
 
 
@@ -92,6 +95,7 @@ def run_expense_loads(
     target: DataFrame,
     root: str,
     max_loads: int | None = None,
+    order: DataFrame | None = None,
 ) -> ExpenseLoad:
     """Apply the next pending loads of ``pages`` to the raw expense table, oldest first.
 
@@ -101,12 +105,14 @@ def run_expense_loads(
     publishes table, report and ledger in one commit.  A run stopped before its
     commit leaves only an unpublished folder, which the next run ignores, so its
     loads are simply redone; a stopped job therefore resumes without applying any
-    load twice, and the end result equals one uninterrupted run.
+    load twice, and the end result equals one uninterrupted run.  ``order`` (load
+    key plus ``_load``) replaces the default load order and limits the run to the
+    loads it names.
     """
     path = f"{root}/raw_expenses"
     started = TB.table_exists(spark, path)
     current = TB.read_table(spark, path) if started else target.select(*EXPENSE_NAMES)
-    all_loads = pages.select(*LOAD_KEY).distinct()
+    all_loads = pages.select(*LOAD_KEY).distinct() if order is None else order.select(*LOAD_KEY)
     if started:
         ledger = TB.read_table(spark, path, "ledger")
         pending = all_loads.join(ledger, LOAD_KEY, "left_anti")
@@ -128,7 +134,7 @@ def run_expense_loads(
     typed = _stage(spark, EI.typed_items(P.flatten(read)), root, "expense-records")
     report = _stage(spark, EI.budget(status, typed), root, "expense-budget")
     EI.rejected_records(typed, status).write.mode("append").parquet(f"{root}/quarantine/expenses")
-    batch = EI.loadable_batch(typed, report)
+    batch = EI.loadable_batch(typed, report, order)
     land_json_by_period(batch.select(*EXPENSE_NAMES), f"{root}/landing/expenses")
     final = EI.apply_expense_loads(current, batch)
     loads = EI.load_report(current, batch, report)

@@ -7,8 +7,11 @@ a job gets its own sub-folder, so concurrent or repeated runs never overwrite ea
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +59,29 @@ def stage(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFr
     path = f"{run_dir}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: ModuleType) -> None:
+    """Make a Python package importable on executors (once per Spark context).
+
+    Steps that run Python on executors (``mapInPandas``, Python data sources) unpickle
+    functions by module name; on a cluster the package is usually installed on every
+    node, and otherwise this zips it and hands it to ``SparkContext.addPyFile``.
+    """
+    key = (id(spark.sparkContext), package.__name__)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
+    base = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="spendmart-py-"), f"{package.__name__}.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(key)

@@ -25,23 +25,25 @@ _FLAT_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
 def successful_pages(pages: DataFrame) -> DataFrame:
     """Latest successful attempt per (load, offset), with its header and raw body."""
     parsed = pages.where(F.col("status_code") == 200).select(
-        *LOAD_KEY, "page_offset", "attempt", "body", F.try_parse_json("body").alias("_v")
+        *LOAD_KEY, "page_offset", "attempt", "fetched_at", "body", F.try_parse_json("body").alias("_v")
     )
     parsed = parsed.select(
         *LOAD_KEY,
         "page_offset",
         "attempt",
+        "fetched_at",
         "body",
         F.try_variant_get("_v", "$.hasMore", "boolean").alias("has_more"),
         F.size(F.try_variant_get("_v", "$.items", "array<variant>")).alias("_n"),
     ).where((F.col("_n") >= 0) & F.col("has_more").isNotNull())
     best = parsed.groupBy(*LOAD_KEY, "page_offset").agg(
-        F.max_by(F.struct("attempt", "has_more", "_n", "body"), "attempt").alias("p")
+        F.max_by(F.struct("attempt", "fetched_at", "has_more", "_n", "body"), "attempt").alias("p")
     )
     return best.select(
         *LOAD_KEY,
         "page_offset",
         F.col("p.attempt").alias("attempt"),
+        F.col("p.fetched_at").alias("fetched_at"),
         F.col("p.has_more").alias("has_more"),
         F.col("p._n").cast("int").alias("item_count"),
         F.col("p.body").alias("body"),
@@ -79,6 +81,11 @@ def walk(ok: DataFrame) -> DataFrame:
     return ok.join(on_walk, LOAD_KEY + ["page_offset"], "left_semi")
 
 
+def completion_times(read: DataFrame) -> DataFrame:
+    """When each load's walk had every page it reads: the latest fetch among them."""
+    return read.groupBy(*LOAD_KEY).agg(F.max("fetched_at").alias("completed_at"))
+
+
 def load_status(pages: DataFrame, read: DataFrame) -> DataFrame:
     """One row per load: pages_read, items_read, complete and missing_offset."""
     loads = pages.select(*LOAD_KEY).distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.contracts import RIDE_MEMBER, RIDE_NAMES
+from spendmart.session import ship_package
 
 # One CSV field: either double-quoted (doubled quotes inside, running to the closing
 # quote or the end of the line; text after the closing quote stays in the field), or
@@ -110,5 +111,8 @@ def read_zipped_member(spark: SparkSession, path: str, member: str = RIDE_MEMBER
     which streams the member's lines out in chunks.  An archive without the member
     yields a single row with ``has_member`` false and NULL line.
     """
+    import spendmart
+
+    ship_package(spark, spendmart)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").load(path)
     return files.select("path", "content").mapInPandas(_zip_lines(member, chunk_rows), _ZIP_SCHEMA)
