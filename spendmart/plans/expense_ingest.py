@@ -21,9 +21,16 @@ from spendmart.sources import expense_pages as P
 LOAD_ORDER = "_load"
 
 
-def read_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pages read by each load's walk, per-load paging status)."""
+def read_pages(pages: DataFrame, keep=None) -> tuple[DataFrame, DataFrame]:
+    """(pages read by each load's walk, per-load paging status).
+
+    ``keep`` (for example a staging write) is applied to the latest successful
+    attempts before the walk, so page bodies are parsed once although the walk
+    reads them twice (headers, then the pages on the walk).
+    """
     ok = P.successful_pages(pages)
+    if keep is not None:
+        ok = keep(ok)
     read = P.walk(ok)
     return read, P.load_status(pages, read)
 

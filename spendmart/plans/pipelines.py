@@ -129,7 +129,7 @@ def run_expense_loads(
         loads = earlier if earlier is not None else spark.createDataFrame([], _LOADS_SCHEMA)
         return ExpenseLoad(current, loads, True)
     chunk_pages = pages.join(chosen, LOAD_KEY, "left_semi")
-    read, status = EI.read_pages(chunk_pages)
+    read, status = EI.read_pages(chunk_pages, keep=lambda ok: _stage(spark, ok, root, "expense-pages"))
     status = _stage(spark, status, root, "expense-status")
     typed = _stage(spark, EI.typed_items(P.flatten(read)), root, "expense-records")
     report = _stage(spark, EI.budget(status, typed), root, "expense-budget")

@@ -28,10 +28,13 @@ CSV_OPTIONS = {
 
 
 def land_csv_snapshots(df: DataFrame, path: str, by: str = "archive") -> None:
-    """Write one CSV snapshot (with a header) per value of ``by``, replacing earlier ones."""
+    """Write one CSV snapshot folder (with a header per file) per value of ``by``.
+
+    Landing again replaces only the folders of the values landed.  Rows are not
+    repartitioned by ``by``, so a very large delivery is written by many tasks.
+    """
     (
-        df.repartition(by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
         .partitionBy(by)
@@ -53,10 +56,12 @@ def read_csv_snapshots(spark: SparkSession, path: str, by: str = "archive") -> D
 
 
 def land_json_by_period(df: DataFrame, path: str, period: tuple[str, str] = ("an_referencia", "me_referencia")) -> None:
-    """Write records as JSON Lines, one folder per period, replacing only those periods."""
+    """Write records as JSON Lines, one folder per period, replacing only those periods.
+
+    A heavy period is written by as many tasks as hold its rows (no repartition).
+    """
     (
-        df.repartition(*period)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "true")
         .partitionBy(*period)

@@ -17,6 +17,7 @@ from spendmart.contracts import LOAD_KEY
 from spendmart.operators import tables as TB
 from spendmart.plans import expense_ingest as EI
 from spendmart.plans import pipelines as PL
+from spendmart.session import stage
 from spendmart.sources import expense_pages as P
 
 LINES_SCHEMA = "archive string, delivery_date date, member string, line_no bigint, line string"
@@ -92,7 +93,7 @@ def expense_pages_stream(
         session = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
         seen = session.read.parquet(seen_path).drop("batch_id")
-        read, status = EI.read_pages(seen)
+        read, status = EI.read_pages(seen, keep=lambda ok: stage(session, ok, root, "stream-pages"))
         complete = status.where("complete").select(*LOAD_KEY)
         if TB.table_exists(session, path):
             complete = complete.join(TB.read_table(session, path, "ledger"), LOAD_KEY, "left_anti")
