@@ -187,3 +187,8 @@ LEAVES_WITH_MANY_PATHS_SQL = f"""
 SELECT fourth_level_cost_center, count(*) AS paths FROM (SELECT DISTINCT {_PATH_SQL} FROM public_expenses)
 GROUP BY fourth_level_cost_center HAVING count(*) > 1
 """
+
+EXPENSES_FOR_PERIOD_SQL = """
+SELECT * FROM public_expenses
+WHERE an_referencia * 100 + me_referencia = (SELECT max(an_referencia * 100 + me_referencia) FROM public_expenses)
+"""

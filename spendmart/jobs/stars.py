@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.contracts import EXPENSE_NAMES, RIDE_NAMES
-from spendmart.jobs.expense_star import latest_period
+from spendmart.jobs import expense_star as _ES
+from spendmart.jobs import ride_star as _RS
 from spendmart.operators import quality as Q
 from spendmart.operators import tables as TB
 from spendmart.plans import expenses as E
@@ -105,3 +106,91 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFr
 
 def _failed(spark: SparkSession, table: str, err: Exception) -> DataFrame:
     return spark.createDataFrame([("ingest", table, None, None, False)], PL.REPORT_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect, over views named after the input tables).
+
+def _unique_sql(table: str, rows_sql: str, with_check: bool) -> str:
+    check = "'unique_key' AS \"check\", " if with_check else ""
+    return (
+        f"SELECT {check}'{table}' AS table_name, count(*) AS row_count, count(DISTINCT id) AS distinct_count, "
+        f"count(*) = count(DISTINCT id) AS passed FROM ({rows_sql})"
+    )
+
+
+def _not_empty_sql(table: str) -> str:
+    return (
+        f"SELECT 'not_empty' AS \"check\", '{table}' AS table_name, count(*) AS row_count, "
+        f"CAST(NULL AS BIGINT) AS distinct_count, count(*) > 0 AS passed FROM {table}"
+    )
+
+
+CHECK_NOT_EMPTY_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM {t}" for t in RAW_TABLES
+)
+
+CHECK_UNIQUE_KEY_SQL = " UNION ALL ".join(
+    _unique_sql(t, q, False)
+    for t, q in [
+        ("dim_requests", _RS.DIM_REQUESTS_SQL),
+        ("dim_rides", _RS.DIM_RIDES_SQL),
+        ("dim_dates", _RS.DIM_DATES_SQL),
+        ("dim_cost_centers", _ES.DIM_COST_CENTERS_SQL),
+        ("dim_cost_centers_relationship", _ES.DIM_COST_CENTERS_RELATIONSHIP_SQL),
+        ("dim_expenses", _ES.DIM_EXPENSES_SQL),
+    ]
+)
+
+BUILD_RIDE_STAR_SQL = " UNION ALL ".join(
+    [_not_empty_sql("taxi_rides")]
+    + [
+        _unique_sql(t, q, True)
+        for t, q in [("dim_requests", _RS.DIM_REQUESTS_SQL), ("dim_rides", _RS.DIM_RIDES_SQL), ("dim_dates", _RS.DIM_DATES_SQL)]
+    ]
+)
+
+BUILD_EXPENSE_STAR_SQL = " UNION ALL ".join(
+    [_not_empty_sql("public_expenses")]
+    + [
+        _unique_sql(t, q, True)
+        for t, q in [
+            ("dim_cost_centers", _ES.DIM_COST_CENTERS_SQL),
+            ("dim_cost_centers_relationship", _ES.DIM_COST_CENTERS_RELATIONSHIP_SQL),
+            ("dim_expenses", _ES.DIM_EXPENSES_SQL),
+        ]
+    ]
+)
+
+# The corrected dimensions give every group its own non-NULL id, so their row and
+# distinct-id counts are both the number of groups.
+_RIDE_GROUPS_SQL = (
+    "SELECT 1 AS id FROM (SELECT DISTINCT base_origem, qru_corrida, destino_efetivo_longitude "
+    "FROM taxi_rides WHERE km_total > 0)"
+)
+
+BUILD_RIDE_STAR_CORRECTED_SQL = " UNION ALL ".join(
+    [
+        _not_empty_sql("taxi_rides"),
+        _unique_sql("dim_requests_corrected", _RS.DIM_REQUESTS_CORRECTED_SQL, True),
+        "SELECT 'unique_key' AS \"check\", 'dim_rides_corrected' AS table_name, count(*) AS row_count, "
+        f"count(*) AS distinct_count, true AS passed FROM ({_RIDE_GROUPS_SQL})",
+        _unique_sql("dim_dates_corrected", _RS.DIM_DATES_CORRECTED_SQL, True),
+    ]
+)
+
+_EXPENSE_GROUPS_SQL = f"""
+SELECT DISTINCT co_situacao_icc, co_natureza_despesa_deta, an_referencia, me_referencia, {_ES._PATH_ID} AS path_id
+FROM (SELECT *, {_ES._PATH_SQL} FROM public_expenses WHERE va_custo > 0)
+"""
+
+BUILD_EXPENSE_STAR_CORRECTED_SQL = " UNION ALL ".join(
+    [
+        _not_empty_sql("public_expenses"),
+        _unique_sql("dim_cost_centers", _ES.DIM_COST_CENTERS_SQL, True),
+        _unique_sql("dim_cost_centers_relationship", _ES.DIM_COST_CENTERS_RELATIONSHIP_SQL, True),
+        "SELECT 'unique_key' AS \"check\", 'dim_expenses_corrected' AS table_name, count(*) AS row_count, "
+        f"count(*) AS distinct_count, true AS passed FROM ({_EXPENSE_GROUPS_SQL})",
+    ]
+)
+
+REPLACE_TABLE_SQL = _RS.DIM_DATES_SQL

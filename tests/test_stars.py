@@ -161,3 +161,34 @@ def test_checks_match_counts(spark, small_dir):
     uniq = {r["table_name"]: r for r in stars.check_unique_key(spark, small_dir).collect()}
     assert set(uniq) == {"dim_requests", "dim_rides", "dim_dates", "dim_cost_centers", "dim_cost_centers_relationship", "dim_expenses"}
     assert all(r["passed"] == (r["row_count"] == r["distinct_count"]) for r in uniq.values())
+
+
+SQL_CASES = [
+    ("check_not_empty", stars.CHECK_NOT_EMPTY_SQL),
+    ("check_unique_key", stars.CHECK_UNIQUE_KEY_SQL),
+    ("build_ride_star", stars.BUILD_RIDE_STAR_SQL),
+    ("build_expense_star", stars.BUILD_EXPENSE_STAR_SQL),
+    ("build_ride_star_corrected", stars.BUILD_RIDE_STAR_CORRECTED_SQL),
+    ("build_expense_star_corrected", stars.BUILD_EXPENSE_STAR_CORRECTED_SQL),
+    ("replace_table", stars.REPLACE_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_reports_match_reference_sql(spark, scale, name, sql):
+    from tests.compare import assert_same
+    from tests.conftest import data_dir
+
+    tables = data_dir(scale)
+    assert_same(getattr(stars, name)(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_expense_queries_match_reference_sql(spark, scale):
+    from tests.compare import assert_same
+    from tests.conftest import data_dir
+
+    tables = data_dir(scale)
+    assert_same(expense_star.expenses_for_period(spark, tables), tables, expense_star.EXPENSES_FOR_PERIOD_SQL)
+    assert_same(expense_star.dim_cost_centers(spark, tables), tables, expense_star.DIM_COST_CENTERS_SQL)
