@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,31 +81,39 @@ def replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     """One daily run: both feeds' loads, then both gated star builds; the eight gate rows.
 
-    The run date defaults to the newest delivery date.  Each star build follows its
-    own feed's load; a failed load of one feed does not stop the other feed.
+    The run date defaults to the newest delivery date.  The two feeds are
+    independent, so their branches (load, then gated build) run as concurrent Spark
+    jobs; a failed load of one feed does not stop the other feed.
     """
     lines = read_input(spark, tables_dir, "ride_feed_lines")
     pages = read_input(spark, tables_dir, "expense_pages")
     if run_date is None:
         run_date = lines.agg(F.max("delivery_date")).first()[0]
     root = new_run_dir(spark, "daily_refresh")
-    reports = []
-    try:
-        rides = PL.ingest_rides(spark, lines, read_input(spark, tables_dir, "taxi_rides"), root, through=run_date).table
-        reports.append(PL.build_ride_star(spark, rides, root, raise_on_failure=False))
-    except Exception as err:  # the other feed still runs
-        reports.append(_failed(spark, "taxi_rides", err))
-    try:
-        year, month = run_date.year, run_date.month
-        target = read_input(spark, tables_dir, "public_expenses")
-        expenses = PL.ingest_expense_month(spark, pages, target, root, year, month).table
-        reports.append(PL.build_expense_star(spark, expenses, root, raise_on_failure=False))
-    except Exception as err:
-        reports.append(_failed(spark, "public_expenses", err))
+
+    def rides() -> DataFrame:
+        try:
+            raw = PL.ingest_rides(spark, lines, read_input(spark, tables_dir, "taxi_rides"), root, through=run_date).table
+        except Exception:
+            return _failed(spark, "taxi_rides")
+        return PL.build_ride_star(spark, raw, root, raise_on_failure=False)
+
+    def expenses() -> DataFrame:
+        try:
+            target = read_input(spark, tables_dir, "public_expenses")
+            raw = PL.ingest_expense_month(spark, pages, target, root, run_date.year, run_date.month).table
+        except Exception:
+            return _failed(spark, "public_expenses")
+        return PL.build_expense_star(spark, raw, root, raise_on_failure=False)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        branches = [pool.submit(rides), pool.submit(expenses)]
+        reports = [b.result() for b in branches]
     return reduce(DataFrame.unionByName, reports)
 
 
-def _failed(spark: SparkSession, table: str, err: Exception) -> DataFrame:
+def _failed(spark: SparkSession, table: str) -> DataFrame:
+    """The report row of a feed whose load failed (its star is not built)."""
     return spark.createDataFrame([("ingest", table, None, None, False)], PL.REPORT_SCHEMA)
 
 

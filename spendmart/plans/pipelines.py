@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,7 +112,7 @@ def run_expense_loads(
     """
     path = f"{root}/raw_expenses"
     started = TB.table_exists(spark, path)
-    current = TB.read_table(spark, path) if started else target.select(*EXPENSE_NAMES)
+    current = read_raw_expenses(spark, path) if started else target.select(*EXPENSE_NAMES)
     all_loads = pages.select(*LOAD_KEY).distinct() if order is None else order.select(*LOAD_KEY)
     if started:
         ledger = TB.read_table(spark, path, "ledger")
@@ -145,9 +146,23 @@ def run_expense_loads(
         path,
         {"data": final, "loads": loads, "ledger": ledger.unionByName(chosen)},
         note=json.dumps({"run": uuid.uuid4().hex}),
+        partition_by={"data": list(PERIOD)},
     )
     remaining = pending.join(chosen, LOAD_KEY, "left_anti")
-    return ExpenseLoad(TB.read_table(spark, path), TB.read_table(spark, path, "loads"), remaining.isEmpty())
+    return ExpenseLoad(read_raw_expenses(spark, path), TB.read_table(spark, path, "loads"), remaining.isEmpty())
+
+
+PERIOD = ("an_referencia", "me_referencia")
+
+
+def read_raw_expenses(spark: SparkSession, path: str) -> DataFrame:
+    """The published raw expense table, in contract column order.
+
+    It is stored partitioned by reference period, so a filter on year and month
+    reads only that period's folder.
+    """
+    df = TB.read_table(spark, path)
+    return df.select(*[F.col(c).cast("int").alias(c) if c in PERIOD else F.col(c) for c in EXPENSE_NAMES])
 
 
 _LOADS_SCHEMA = (
@@ -184,10 +199,10 @@ def _gated_build(
     raise_on_failure: bool,
 ) -> DataFrame:
     vdir = TB.stage_version(spark, path)
-    staged = {}
-    for name, df in dims.items():
-        df.write.parquet(f"{vdir}/{name}")
-        staged[name] = spark.read.parquet(f"{vdir}/{name}")
+    # The dimensions are independent Spark jobs: submit them together.
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        list(pool.map(lambda item: item[1].write.parquet(f"{vdir}/{item[0]}"), dims.items()))
+    staged = {name: spark.read.parquet(f"{vdir}/{name}") for name in dims}
     report = Q.not_empty_report(raw, raw_name)
     for name, df in staged.items():
         report = report.unionByName(Q.unique_key_report(df, name))

@@ -112,4 +112,4 @@ def expense_pages_stream(
         .start()
     )
     query.awaitTermination()
-    return TB.read_table(spark, path) if TB.table_exists(spark, path) else target
+    return PL.read_raw_expenses(spark, path) if TB.table_exists(spark, path) else target
