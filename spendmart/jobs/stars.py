@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -18,6 +19,8 @@ from spendmart.plans import pipelines as PL
 from spendmart.plans import rides as R
 from spendmart.session import new_run_dir, read_input
 
+_log = logging.getLogger(__name__)
+
 RAW_TABLES = ["taxi_rides", "ride_feed_lines", "public_expenses", "expense_pages"]
 
 
@@ -95,6 +98,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFr
         try:
             raw = PL.ingest_rides(spark, lines, read_input(spark, tables_dir, "taxi_rides"), root, through=run_date).table
         except Exception:
+            _log.exception("ride load failed; the ride star is not built")
             return _failed(spark, "taxi_rides")
         return PL.build_ride_star(spark, raw, root, raise_on_failure=False)
 
@@ -103,6 +107,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFr
             target = read_input(spark, tables_dir, "public_expenses")
             raw = PL.ingest_expense_month(spark, pages, target, root, run_date.year, run_date.month).table
         except Exception:
+            _log.exception("expense load failed; the expense star is not built")
             return _failed(spark, "public_expenses")
         return PL.build_expense_star(spark, raw, root, raise_on_failure=False)
 

@@ -15,6 +15,7 @@ Old versions are kept; removing them is left to the table's owner.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,12 +90,18 @@ def publish_tables(
     """
     version = _next_version(spark, path)
     vdir = f"{path}/{version}"
-    for name, df in frames.items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         writer = df.write.mode("errorifexists")
         parts = (partition_by or {}).get(name)
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{vdir}/{name}")
+
+    # The tables of one version are independent Spark jobs; write them together.
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        list(pool.map(write, frames.items()))
     _commit(spark, path, version, note)
     return vdir
 

@@ -39,6 +39,16 @@ def _stage(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFram
     return stage(spark, df, root, name)
 
 
+def _together(*steps):
+    """Run independent Spark actions as concurrent jobs; returns their results in order.
+
+    Any failure is raised after all steps have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def current_or(spark: SparkSession, path: str, fallback: DataFrame, name: str = "data") -> DataFrame:
     """The newest published version at ``path``, or ``fallback`` when none exists yet."""
     return TB.read_table(spark, path, name) if TB.table_exists(spark, path) else fallback
@@ -66,9 +76,7 @@ def ingest_rides(spark: SparkSession, lines: DataFrame, target: DataFrame, root:
         lines = lines.where(F.col("delivery_date") <= F.lit(through).cast("date"))
     records = _stage(spark, RI.typed_records(lines), root, "ride-records")
     report = _stage(spark, RI.budget(lines, records), root, "ride-budget")
-    RI.rejects(records).write.mode("append").parquet(f"{root}/quarantine/rides")
     batch = RI.loadable_batch(records, report)
-    land_csv_snapshots(batch.select("archive", *RIDE_NAMES), f"{root}/landing/rides")
     path = f"{root}/raw_rides"
     current = current_or(spark, path, target.select(*RIDE_NAMES))
     ledger = report.select("archive")
@@ -76,7 +84,12 @@ def ingest_rides(spark: SparkSession, lines: DataFrame, target: DataFrame, root:
         ledger = TB.read_table(spark, path, "ledger").unionByName(ledger)
     final = RI.apply_deliveries(current, batch)
     deliveries = RI.delivery_report(current, batch, report)
-    TB.publish_tables(spark, path, {"data": final, "deliveries": deliveries, "ledger": ledger})
+    # Quarantine, landing and the new table version only read the staged records.
+    _together(
+        lambda: RI.rejects(records).write.mode("append").parquet(f"{root}/quarantine/rides"),
+        lambda: land_csv_snapshots(batch.select("archive", *RIDE_NAMES), f"{root}/landing/rides"),
+        lambda: TB.publish_tables(spark, path, {"data": final, "deliveries": deliveries, "ledger": ledger}),
+    )
     return RideLoad(TB.read_table(spark, path), TB.read_table(spark, path, "deliveries"))
 
 
@@ -131,22 +144,26 @@ def run_expense_loads(
         return ExpenseLoad(current, loads, True)
     chunk_pages = pages.join(chosen, LOAD_KEY, "left_semi")
     read, status = EI.read_pages(chunk_pages, keep=lambda ok: _stage(spark, ok, root, "expense-pages"))
-    status = _stage(spark, status, root, "expense-status")
-    typed = _stage(spark, EI.typed_items(P.flatten(read)), root, "expense-records")
+    status, typed = _together(
+        lambda: _stage(spark, status, root, "expense-status"),
+        lambda: _stage(spark, EI.typed_items(P.flatten(read)), root, "expense-records"),
+    )
     report = _stage(spark, EI.budget(status, typed), root, "expense-budget")
-    EI.rejected_records(typed, status).write.mode("append").parquet(f"{root}/quarantine/expenses")
     batch = EI.loadable_batch(typed, report, order)
-    land_json_by_period(batch.select(*EXPENSE_NAMES), f"{root}/landing/expenses")
     final = EI.apply_expense_loads(current, batch)
     loads = EI.load_report(current, batch, report)
     if earlier is not None:
         loads = earlier.unionByName(loads)
-    TB.publish_tables(
-        spark,
-        path,
-        {"data": final, "loads": loads, "ledger": ledger.unionByName(chosen)},
-        note=json.dumps({"run": uuid.uuid4().hex}),
-        partition_by={"data": list(PERIOD)},
+    _together(
+        lambda: EI.rejected_records(typed, status).write.mode("append").parquet(f"{root}/quarantine/expenses"),
+        lambda: land_json_by_period(batch.select(*EXPENSE_NAMES), f"{root}/landing/expenses"),
+        lambda: TB.publish_tables(
+            spark,
+            path,
+            {"data": final, "loads": loads, "ledger": ledger.unionByName(chosen)},
+            note=json.dumps({"run": uuid.uuid4().hex}),
+            partition_by={"data": list(PERIOD)},
+        ),
     )
     remaining = pending.join(chosen, LOAD_KEY, "left_anti")
     return ExpenseLoad(read_raw_expenses(spark, path), TB.read_table(spark, path, "loads"), remaining.isEmpty())

@@ -13,7 +13,7 @@ TABLES = ["taxi_rides", "ride_feed_lines", "public_expenses", "expense_pages"]
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
-        return ("d", str(v.normalize()) if v == v.to_integral_value() else str(v.normalize()))
+        return ("d", str(v.normalize()))
     if isinstance(v, float):
         return ("f", round(v, 9))
     if isinstance(v, datetime.datetime):
