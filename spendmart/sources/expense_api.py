@@ -29,6 +29,11 @@ from spendmart.session import ship_package
 OUTPUT_SCHEMA = (
     "organizacao string, ano int, mes int, page_offset bigint, item_index int, item string, status string"
 )
+# With option emit=attempts: one row per request, in the fetched-pages table's layout.
+ATTEMPTS_SCHEMA = (
+    "organizacao string, ano int, mes int, page_offset bigint, attempt int, fetched_at timestamp, "
+    "status_code int, body string"
+)
 Fetch = Callable[[str, int, int, int], tuple[int, str | None]]
 
 
@@ -90,6 +95,41 @@ class PagedExpenseReader(DataSourceReader):
         return None
 
     def read(self, partition: LoadPartition) -> Iterator[tuple]:
+        if self.options.get("emit") == "attempts":
+            yield from self._attempts(partition)
+            return
+        yield from self._items(partition)
+
+    def _attempts(self, p: LoadPartition) -> Iterator[tuple]:
+        """Every request of the walk as (load, offset, attempt, fetched_at, status, body)."""
+        import datetime
+
+        fetch = self.make_fetcher(self.options)
+        offset = 0
+        while True:
+            page = None
+            for attempt in range(1, self.max_attempts + 1):
+                fetched_at = datetime.datetime.now(datetime.timezone.utc)
+                try:
+                    status, body = fetch(p.organizacao, p.ano, p.mes, offset)
+                except PageUnavailable:
+                    return
+                yield (p.organizacao, p.ano, p.mes, offset, attempt, fetched_at, status, body)
+                if status == 200 and body is not None:
+                    try:
+                        page = json.loads(body)
+                    except ValueError:
+                        page = None
+                    if isinstance(page, dict) and isinstance(page.get("items"), list) and isinstance(page.get("hasMore"), bool):
+                        break
+                    page = None
+                if self.backoff:
+                    time.sleep(self.backoff * attempt)
+            if page is None or not page["hasMore"] or not page["items"]:
+                return
+            offset += len(page["items"])
+
+    def _items(self, partition: LoadPartition) -> Iterator[tuple]:
         fetch = self.make_fetcher(self.options)
         p = partition
         offset = 0
@@ -113,7 +153,7 @@ class PagedExpenseSource(DataSource):
         return "paged_expenses"
 
     def schema(self) -> str:
-        return OUTPUT_SCHEMA
+        return ATTEMPTS_SCHEMA if self.options.get("emit") == "attempts" else OUTPUT_SCHEMA
 
     def make_fetcher(self, options: dict[str, str]) -> Fetch:
         return http_fetcher(options["url"])
@@ -141,3 +181,26 @@ def read_expense_api(
     failed = raw.where(F.col("status") == "failed").select("organizacao", "ano", "mes", F.col("page_offset").alias("failed_offset"))
     items = raw.where(F.col("status") == "ok").join(failed, ["organizacao", "ano", "mes"], "left_anti")
     return items.drop("status"), failed
+
+
+def fetch_expense_pages(
+    spark: SparkSession, loads: list[tuple[str, int, int]], source: type[DataSource] = PagedExpenseSource, **options: str
+) -> DataFrame:
+    """Fetch every request of each load's walk, as rows of the fetched-pages table.
+
+    The result feeds the expense loading pipeline (``plans.pipelines``) exactly as a
+    stored table of fetched pages does; land it first so a rerun does not refetch.
+    """
+    import spendmart
+
+    ship_package(spark, spendmart)
+    if source.__module__.split(".")[0] != "spendmart":
+        ship_package(spark, __import__(source.__module__.split(".")[0]))
+    spark.dataSource.register(source)
+    return (
+        spark.read.format(source.name())
+        .option("loads", json.dumps([[o, int(a), int(m)] for o, a, m in loads]))
+        .option("emit", "attempts")
+        .options(**options)
+        .load()
+    )
