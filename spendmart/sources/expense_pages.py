@@ -10,7 +10,7 @@ keeps JSON numbers exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.contracts import EXPENSE_NAMES, LOAD_KEY
@@ -51,34 +51,36 @@ def successful_pages(pages: DataFrame) -> DataFrame:
 
 
 def walk(ok: DataFrame) -> DataFrame:
-    """The pages each load's walk reads, in offset order.
-
-    Pages that no successful page points at (offset + items) and that are not at
-    offset 0 can never be reached, so they are set aside first; the walk is then the
-    prefix of the remaining pages, in offset order, in which each page starts where
-    the previous one ended and the previous one said ``hasMore``.  The window is
-    keyed by load and sees only page headers, not records.
+    """The pages each load's walk reads.
+
+    The walk follows each page to offset + items (when it says ``hasMore`` and holds
+    items), and offsets only grow, so the pages it reads are exactly those reachable
+    from offset 0 along these links.  That set is found by repeatedly dropping pages
+    that are neither at offset 0 nor pointed at by a kept page, until nothing changes:
+    stray pages (offsets the walk never asks for) and pages after a stop or a gap go,
+    and the walk's own pages stay.  Each round is a semi join keyed by (load, offset)
+    over page headers, with no window and no per-load grouping, so a load holding a
+    large share of all pages is spread over many tasks.  Rounds beyond the first occur
+    only for chains of stray pages; their input is checkpointed to keep plans short.
     """
     meta = ok.select(*LOAD_KEY, "page_offset", "has_more", "item_count")
-    pointed = (
-        meta.where("has_more")
-        .select(*LOAD_KEY, (F.col("page_offset") + F.col("item_count")).alias("page_offset"))
-        .distinct()
-        .withColumn("_pointed", F.lit(True))
-    )
-    cand = meta.join(pointed, LOAD_KEY + ["page_offset"], "left").where(
-        (F.col("page_offset") == 0) | F.col("_pointed").isNotNull()
-    )
-    w = Window.partitionBy(*LOAD_KEY).orderBy("page_offset")
-    prev_end = F.lag(F.col("page_offset") + F.col("item_count")).over(w)
-    prev_more = F.lag("has_more").over(w)
-    linked = F.when(prev_end.isNull(), F.col("page_offset") == 0).otherwise(
-        (F.col("page_offset") == prev_end) & prev_more & (F.col("item_count") >= 0)
-    )
-    cand = cand.withColumn("_linked", linked.cast("int"))
-    cand = cand.withColumn("_ok", F.min("_linked").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    on_walk = cand.where(F.col("_ok") == 1).select(*LOAD_KEY, "page_offset")
-    return ok.join(on_walk, LOAD_KEY + ["page_offset"], "left_semi")
+    keep = meta
+    size = keep.count()
+    while True:
+        pointers = (
+            keep.where(F.col("has_more") & (F.col("item_count") > 0))
+            .select(*LOAD_KEY, (F.col("page_offset") + F.col("item_count")).alias("page_offset"))
+            .distinct()
+            .withColumn("_pointed", F.lit(True))
+        )
+        kept = keep.join(pointers, LOAD_KEY + ["page_offset"], "left").where(
+            (F.col("page_offset") == 0) | F.col("_pointed").isNotNull()
+        ).drop("_pointed")
+        new_size = kept.count()
+        if new_size == size:
+            break
+        keep, size = kept.checkpoint(), new_size
+    return ok.join(keep.select(*LOAD_KEY, "page_offset"), LOAD_KEY + ["page_offset"], "left_semi")
 
 
 def completion_times(read: DataFrame) -> DataFrame:
