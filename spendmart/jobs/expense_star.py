@@ -90,6 +90,11 @@ def leaves_with_many_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.leaves_with_many_paths(_raw(spark, tables_dir))
 
 
+def monthly_top_unit_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly positive spend per top-level unit with its year-to-date total."""
+    return E.monthly_top_unit_spend(_raw(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect, over a view named public_expenses).
 
 def _present(code: str) -> str:
@@ -192,3 +197,11 @@ EXPENSES_FOR_PERIOD_SQL = """
 SELECT * FROM public_expenses
 WHERE an_referencia * 100 + me_referencia = (SELECT max(an_referencia * 100 + me_referencia) FROM public_expenses)
 """
+
+MONTHLY_TOP_UNIT_SPEND_SQL = """
+SELECT *, CAST(sum(month_spend) OVER (PARTITION BY top_unit, reference_year ORDER BY reference_month
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(26,2)) AS year_to_date_spend
+FROM (SELECT co_siorg_n04 AS top_unit, an_referencia AS reference_year, me_referencia AS reference_month,
+    CAST(sum(va_custo) AS DECIMAL(26,2)) AS month_spend
+  FROM public_expenses WHERE va_custo > 0 GROUP BY ALL)
+"""

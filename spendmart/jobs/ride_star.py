@@ -107,6 +107,11 @@ def fact_daily_rides_corrected(spark: SparkSession, tables_dir: str) -> DataFram
     return R.fact_daily_rides_corrected(R.dim_rides(raw), R.dim_requests_corrected(raw))
 
 
+def monthly_agency_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ride count, fare, distance and fare per kilometre per agency."""
+    return R.monthly_agency_rides(_raw(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect, over a view named taxi_rides) stating what the
 # queries above return.  The survivor of a one-row-per-id group is the row whose
 # other columns are smallest in column order with NULL first, as one_per_key keeps.
@@ -223,3 +228,14 @@ FROM j GROUP BY date
 
 FACT_DAILY_RIDES_SQL = _fact_sql(DIM_REQUESTS_SQL, "count(DISTINCT ride_id) * 100")
 FACT_DAILY_RIDES_CORRECTED_SQL = _fact_sql(DIM_REQUESTS_CORRECTED_SQL, "CAST(sum(distance) * 100 AS HUGEINT)")
+
+MONTHLY_AGENCY_RIDES_SQL = """
+SELECT agency, year, month, rides, total_cost, total_distance,
+  CAST(CAST(CAST(total_cost * 100 AS HUGEINT) * 10000 // NULLIF(CAST(total_distance * 100 AS HUGEINT), 0) AS DECIMAL(38,0)) / 10000
+    AS DECIMAL(26,4)) AS cost_per_kilometer
+FROM (
+  SELECT upper(nome_orgao) AS agency, CAST(year(data_inicio) AS INTEGER) AS year, CAST(month(data_inicio) AS INTEGER) AS month,
+    count(*) AS rides, CAST(sum(valor_corrida) AS DECIMAL(26,2)) AS total_cost,
+    CAST(sum(km_total) AS DECIMAL(26,2)) AS total_distance
+  FROM taxi_rides WHERE km_total > 0 GROUP BY ALL)
+"""

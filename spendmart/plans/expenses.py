@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmart.contracts import EXPENSE_KEY, LEVEL_CODES, LEVEL_NAMES
@@ -158,3 +158,20 @@ def sentinel_levels(raw: DataFrame) -> DataFrame:
 
 def expense_surrogate_keys(raw: DataFrame) -> DataFrame:
     return raw.select(*EXPENSE_KEY, expense_id().alias("expense_id"), surrogate_key(*H.fill_levels(LEVEL_CODES)).alias("path_id"))
+
+
+def monthly_top_unit_spend(raw: DataFrame) -> DataFrame:
+    """Positive spend per top-level unit and reference month, with a year-to-date total.
+
+    Rows are summed per (unit, year, month) first; the running total is a window over
+    those monthly sums per (unit, year), so each window group holds at most twelve rows.
+    """
+    monthly = positive(raw, "va_custo").groupBy(
+        F.col("co_siorg_n04").alias("top_unit"),
+        F.col("an_referencia").alias("reference_year"),
+        F.col("me_referencia").alias("reference_month"),
+    ).agg(F.sum("va_custo").cast("decimal(26,2)").alias("month_spend"))
+    w = Window.partitionBy("top_unit", "reference_year").orderBy("reference_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return monthly.withColumn("year_to_date_spend", F.sum("month_spend").over(w).cast("decimal(26,2)"))

@@ -192,3 +192,25 @@ def fact_daily_rides(rides: DataFrame, requests: DataFrame) -> DataFrame:
 def fact_daily_rides_corrected(rides: DataFrame, requests: DataFrame) -> DataFrame:
     """Daily ride fact with cost per kilometre divided by total distance."""
     return _daily(_attach_requests(rides, requests), per_km=True)
+
+
+def monthly_agency_rides(raw: DataFrame) -> DataFrame:
+    """Rides that covered a distance, per upper-cased agency and month of the ride start.
+
+    Counts rows (a repeated raw row counts again), sums fare and distance, and gives
+    fare per kilometre truncated to 4 places.  Agencies are grouped after upper-casing,
+    so spelling variants in case meet; rides with no start form a NULL month.
+    """
+    rides = positive(raw, "km_total").select(
+        F.upper("nome_orgao").alias("agency"),
+        F.year("data_inicio").cast("int").alias("year"),
+        F.month("data_inicio").cast("int").alias("month"),
+        "valor_corrida",
+        "km_total",
+    )
+    out = rides.groupBy("agency", "year", "month").agg(
+        F.count(F.lit(1)).cast("long").alias("rides"),
+        F.sum("valor_corrida").cast("decimal(26,2)").alias("total_cost"),
+        F.sum("km_total").cast("decimal(26,2)").alias("total_distance"),
+    )
+    return out.withColumn("cost_per_kilometer", ratio_trunc(F.col("total_cost"), F.col("total_distance")))

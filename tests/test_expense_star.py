@@ -20,6 +20,7 @@ CASES = [
     ("fact_monthly_expenses_corrected", J.FACT_MONTHLY_EXPENSES_CORRECTED_SQL),
     ("expense_key_conflicts", J.EXPENSE_KEY_CONFLICTS_SQL),
     ("leaves_with_many_paths", J.LEAVES_WITH_MANY_PATHS_SQL),
+    ("monthly_top_unit_spend", J.MONTHLY_TOP_UNIT_SPEND_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     ("join_rides_requests", J.JOIN_RIDES_REQUESTS_SQL),
     ("fact_daily_rides", J.FACT_DAILY_RIDES_SQL),
     ("fact_daily_rides_corrected", J.FACT_DAILY_RIDES_CORRECTED_SQL),
+    ("monthly_agency_rides", J.MONTHLY_AGENCY_RIDES_SQL),
 ]
 
 
