@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 from types import ModuleType
@@ -62,6 +63,7 @@ def stage(spark: SparkSession, df: DataFrame, run_dir: str, name: str) -> DataFr
 
 
 _SHIPPED: set[tuple[int, str]] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession, package: ModuleType) -> None:
@@ -72,16 +74,17 @@ def ship_package(spark: SparkSession, package: ModuleType) -> None:
     node, and otherwise this zips it and hands it to ``SparkContext.addPyFile``.
     """
     key = (id(spark.sparkContext), package.__name__)
-    if key in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
-    base = os.path.dirname(pkg_dir)
-    out = os.path.join(tempfile.mkdtemp(prefix="spendmart-py-"), f"{package.__name__}.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, base))
-    spark.sparkContext.addPyFile(out)
-    _SHIPPED.add(key)
+    with _SHIP_LOCK:
+        if key in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(package.__file__))
+        base = os.path.dirname(pkg_dir)
+        out = os.path.join(tempfile.mkdtemp(prefix="spendmart-py-"), f"{package.__name__}.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.relpath(full, base))
+        spark.sparkContext.addPyFile(out)
+        _SHIPPED.add(key)
