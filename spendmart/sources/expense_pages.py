@@ -63,9 +63,7 @@ def walk(ok: DataFrame) -> DataFrame:
     large share of all pages is spread over many tasks.  Rounds beyond the first occur
     only for chains of stray pages; their input is checkpointed to keep plans short.
     """
-    meta = ok.select(*LOAD_KEY, "page_offset", "has_more", "item_count")
-    keep = meta
-    size = keep.count()
+    keep = ok.select(*LOAD_KEY, "page_offset", "has_more", "item_count")
     while True:
         pointers = (
             keep.where(F.col("has_more") & (F.col("item_count") > 0))
@@ -73,13 +71,12 @@ def walk(ok: DataFrame) -> DataFrame:
             .distinct()
             .withColumn("_pointed", F.lit(True))
         )
-        kept = keep.join(pointers, LOAD_KEY + ["page_offset"], "left").where(
-            (F.col("page_offset") == 0) | F.col("_pointed").isNotNull()
-        ).drop("_pointed")
-        new_size = kept.count()
-        if new_size == size:
+        flagged = keep.join(pointers, LOAD_KEY + ["page_offset"], "left").withColumn(
+            "_keep", (F.col("page_offset") == 0) | F.col("_pointed").isNotNull()
+        )
+        if flagged.where(~F.col("_keep")).isEmpty():
             break
-        keep, size = kept.checkpoint(), new_size
+        keep = flagged.where("_keep").drop("_pointed", "_keep").checkpoint()
     return ok.join(keep.select(*LOAD_KEY, "page_offset"), LOAD_KEY + ["page_offset"], "left_semi")
 
 

@@ -81,8 +81,8 @@ def expense_pages_stream(
     """Apply expense loads as their paging completes in a stream of fetched pages.
 
     Every micro-batch is kept (pages seen, one folder per batch id, so a replay
-    rewrites the same folder).  Loads whose walk is complete over all pages seen and
-    that are not in the ledger are applied, in the order they completed (the latest
+    rewrites the same folder).  Only pages of loads not yet in the ledger are walked;
+    loads whose walk is complete over the pages seen are applied, in the order they completed (the latest
     fetch among the pages their walk reads).  Pages of incomplete loads wait for
     later batches; a load that never completes is never applied.
     """
@@ -93,10 +93,11 @@ def expense_pages_stream(
         session = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
         seen = session.read.parquet(seen_path).drop("batch_id")
+        if TB.table_exists(session, path):
+            # Pages of loads already applied are never walked again.
+            seen = seen.join(TB.read_table(session, path, "ledger"), LOAD_KEY, "left_anti")
         read, status = EI.read_pages(seen, keep=lambda ok: stage(session, ok, root, "stream-pages"))
         complete = status.where("complete").select(*LOAD_KEY)
-        if TB.table_exists(session, path):
-            complete = complete.join(TB.read_table(session, path, "ledger"), LOAD_KEY, "left_anti")
         order = complete.join(P.completion_times(read), LOAD_KEY).select(
             *LOAD_KEY, F.struct("completed_at", "ano", "mes", "organizacao").alias(EI.LOAD_ORDER)
         )
