@@ -23,7 +23,11 @@ _FLAT_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
 
 
 def successful_pages(pages: DataFrame) -> DataFrame:
-    """Latest successful attempt per (load, offset), with its header and raw body."""
+    """Latest successful attempt per (load, offset): header, parsed items and raw body.
+
+    Each body is parsed once here; later steps use the parsed items (VARIANT) and
+    read exact number text from the raw body.
+    """
     parsed = pages.where(F.col("status_code") == 200).select(
         *LOAD_KEY, "page_offset", "attempt", "fetched_at", "body", F.try_parse_json("body").alias("_v")
     )
@@ -34,10 +38,10 @@ def successful_pages(pages: DataFrame) -> DataFrame:
         "fetched_at",
         "body",
         F.try_variant_get("_v", "$.hasMore", "boolean").alias("has_more"),
-        F.size(F.try_variant_get("_v", "$.items", "array<variant>")).alias("_n"),
-    ).where((F.col("_n") >= 0) & F.col("has_more").isNotNull())
+        F.try_variant_get("_v", "$.items", "array<variant>").alias("_items"),
+    ).where(F.col("_items").isNotNull() & F.col("has_more").isNotNull())
     best = parsed.groupBy(*LOAD_KEY, "page_offset").agg(
-        F.max_by(F.struct("attempt", "fetched_at", "has_more", "_n", "body"), "attempt").alias("p")
+        F.max_by(F.struct("attempt", "fetched_at", "has_more", "_items", "body"), "attempt").alias("p")
     )
     return best.select(
         *LOAD_KEY,
@@ -45,7 +49,8 @@ def successful_pages(pages: DataFrame) -> DataFrame:
         F.col("p.attempt").alias("attempt"),
         F.col("p.fetched_at").alias("fetched_at"),
         F.col("p.has_more").alias("has_more"),
-        F.col("p._n").cast("int").alias("item_count"),
+        F.size("p._items").cast("int").alias("item_count"),
+        F.col("p._items").alias("items"),
         F.col("p.body").alias("body"),
     )
 
@@ -121,7 +126,7 @@ def flatten(read: DataFrame) -> DataFrame:
     parsed = read.select(
         *LOAD_KEY,
         "page_offset",
-        F.try_variant_get(F.try_parse_json("body"), "$.items", "array<variant>").alias("_items"),
+        F.col("items").alias("_items"),
         F.regexp_extract_all(
             F.regexp_extract("body", r'(?s)"items"\s*:\s*\[(.*)\]', 1), F.lit(_FLAT_OBJECT), 0
         ).alias("_raw"),
