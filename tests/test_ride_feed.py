@@ -141,3 +141,11 @@ def test_kept_rows_use_plain_equality(spark, small_dir):
         if r["qru_corrida"] is None or (r["base_origem"], r["qru_corrida"]) not in keys
     ]
     assert _tuples(kept, RIDE_NAMES) == bag(expected)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_member_lines_match_reference_sql(spark, scale):
+    from tests.compare import assert_same
+
+    tables = data_dir(scale)
+    assert_same(J.zip_csv_member_lines(spark, tables), tables, J.ZIP_CSV_MEMBER_LINES_SQL)
