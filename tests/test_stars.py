@@ -192,3 +192,10 @@ def test_expense_queries_match_reference_sql(spark, scale):
     tables = data_dir(scale)
     assert_same(expense_star.expenses_for_period(spark, tables), tables, expense_star.EXPENSES_FOR_PERIOD_SQL)
     assert_same(expense_star.dim_cost_centers(spark, tables), tables, expense_star.DIM_COST_CENTERS_SQL)
+
+
+def test_empty_raw_table_fails_naming_it(spark, hand_rides):
+    root = new_run_dir(spark, "test-empty")
+    with pytest.raises(QualityCheckError, match="taxi_rides"):
+        PL.build_ride_star(spark, hand_rides.limit(0), root)
+    assert not TB.table_exists(spark, f"{root}/ride_star")
