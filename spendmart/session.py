@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at shared storage.  Only a local session
-    with no such setting gets a fresh folder of its own, which is then set as the
+    with no such setting gets a fresh folder of its own, which becomes the context's
     checkpoint folder so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -41,8 +41,8 @@ def shared_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="spendmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
