@@ -5,8 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import spendmart
+from spendmart.llm import line_dedup as LD
+from spendmart.llm import mixing as MX
+from spendmart.llm import quality_classifier as QC
+from spendmart.llm import quality_rules as QR
 from spendmart.llm import token_counts as TC
 from spendmart.llm import token_files as TF
 from spendmart.session import new_run_dir, read_input, ship_package
@@ -33,3 +38,29 @@ def token_counts(spark: SparkSession, tables_dir: str, limit: int = 1024) -> Dat
     """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens."""
     counts = TC.count_tokens(read_corpus(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", counts["n_tokens"] > limit)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, those dropped because an earlier document has them, and the kept text's hash."""
+    kept = LD.drop_repeated_lines(read_input(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    return MX.words_taken(read_corpus(spark, tables_dir).select("doc_id", "source", "text")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str, least: float = 0.3) -> DataFrame:
+    """Score every document's quality; a fifth of them, by a hash of their ids, is held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    docs = read_corpus(spark, tables_dir).select("doc_id", "text")
+    good = read_input(spark, tables_dir, "labels").where("quality = 1").where(~held_out)
+    model = QC.fit_quality(docs.where(~held_out), good)
+    scored = QC.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the quality rules measure in every document, and whether it stays."""
+    return QR.apply_rules(read_corpus(spark, tables_dir))
