@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 import spendmart
 from spendmart.llm import line_dedup as LD
 from spendmart.llm import mixing as MX
+from spendmart.llm import near_vectors as NV
 from spendmart.llm import quality_classifier as QC
 from spendmart.llm import quality_rules as QR
+from spendmart.llm import sentence_pieces as SP
+from spendmart.llm import shingle_join as SJ
 from spendmart.llm import token_counts as TC
 from spendmart.llm import token_files as TF
 from spendmart.session import new_run_dir, read_input, ship_package
@@ -64,3 +67,18 @@ def quality_scores(spark: SparkSession, tables_dir: str, least: float = 0.3) ->
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the quality rules measure in every document, and whether it stays."""
     return QR.apply_rules(read_corpus(spark, tables_dir))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their four-word shingles."""
+    return SJ.similar_documents(read_corpus(spark, tables_dir), n=4, percent=85)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of embeddings with equal labels and a cosine of 0.93 or more."""
+    return NV.linked_vectors(read_corpus(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best SentencePiece segmentations of every document."""
+    return SP.encode_pieces(read_corpus(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
