@@ -11,6 +11,7 @@ import spendmart
 from spendmart.llm import line_dedup as LD
 from spendmart.llm import mixing as MX
 from spendmart.llm import near_vectors as NV
+from spendmart.llm import personal_data as PD
 from spendmart.llm import quality_classifier as QC
 from spendmart.llm import quality_rules as QR
 from spendmart.llm import sentence_pieces as SP
@@ -82,3 +83,10 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best SentencePiece segmentations of every document."""
     return SP.encode_pieces(read_corpus(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the exact kinds, a digest of their places, and all spans."""
+    found = PD.find_personal_data(read_input(spark, tables_dir, "documents").select("doc_id", "text"))
+    counts = [PD.count_kind(kind).alias(f"n_{kind}") for kind in PD.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(PD.spelled("base"), 256).alias("base_sha256"), PD.spelled("spans").alias("spans"))
