@@ -5,8 +5,7 @@
    n-grams in both.  The hash of each segment's content is a signature, and documents that
    share one are candidates.  A passage or phrase that many documents share fills no whole
    segment, so it makes no candidates.
-2. **Prefix-tree join.**  Groups of candidates meet in one task each, in blocks of bounded
-   size.  Their sets, in one global order of n-grams, are stored in a trie.  Each set walks it,
+2. **Prefix-tree join.**  Candidates meet in groups, in blocks of bounded size.  Their sets, in one global order of n-grams, are stored in a trie.  Each set walks it,
    sharing the overlap counted so far between all sets below a node, and leaves out the
    subtrees that can't reach the overlap needed with the n-grams that remain.
 3. **Components.**  Links found join documents to components.  A walk skips subtrees that are
@@ -143,12 +142,15 @@ class Trie:
             lo, hi, run, depth, children = self.nodes[node]
             if (component[lo:hi] == component[x]).all():
                 continue
+            sizes = self.sizes[lo:hi]
+            need = least.overlap(len(own), int(sizes.min()))
+            if overlap + min(len(own) - passed, int(sizes.max()) - depth + len(run)) < need:
+                continue
             if len(run):
                 to = int(np.searchsorted(own, run[-1], "right"))
                 overlap += len(np.intersect1d(own[passed:to], run, assume_unique=True))
                 passed = to
-            sizes = self.sizes[lo:hi]
-            if overlap + min(len(own) - passed, int(sizes.max()) - depth) < least.overlap(len(own), int(sizes.min())):
+            if overlap + min(len(own) - passed, int(sizes.max()) - depth) < need:
                 continue
             for y in range(lo, hi):
                 if self.sizes[y] != depth:
@@ -186,41 +188,33 @@ def blocks(rows: str) -> str:
     return f"pmod(xxhash64(node, 5), greatest(1, CAST(ceil({rows} / {BLOCK_SETS}) AS BIGINT)))"
 
 
-def join_candidates(sets: DataFrame, least: Threshold) -> DataFrame:
-    """Links among ``sets`` (node, family, shingles), of which only those of a family may be similar.
+def join_candidates(shared: DataFrame, sets: DataFrame, least: Threshold) -> DataFrame:
+    """Links among ``sets`` (node, shingles); only those with a signature in common may be similar.
 
-    Families over BLOCK_SETS sets are joined block by block, then the first sets of the
-    components found so far.  Near copies are mostly one component by then; what isn't in a
-    family's largest component is compared with all its blocks.
+    ``shared`` (node, signature, first) holds the signatures that several sets have, with the
+    first of these sets.  All sets that have the same first one are joined to begin with, in
+    blocks, which makes most near copies one component.  Then a signature's sets are compared
+    again where they are in different components: those outside its largest one with all.
     """
     spark, run = sets.sparkSession, new_run_dir(sets.sparkSession, "shingle-join")
-    sizes = sets.groupBy("family").agg(F.count("*").alias("members"))
-    sets = stage(spark, sets.join(sizes, "family").withColumn("block", F.expr(blocks("members"))), run, "sets")
-    links = stage(spark, links_within(sets, ["family", "block"], least), run, "links")
-    large = sets.where(F.col("members") > BLOCK_SETS)
-    if large.isEmpty():
-        return links
-
-    def with_component(links: DataFrame) -> DataFrame:
-        return large.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    firsts = with_component(links).where("component = node")
-    counted = firsts.groupBy("family").agg(F.count("*").alias("firsts"))
-    more = links_within(firsts.join(counted, "family").withColumn("among", F.expr(blocks("firsts"))), ["family", "among"], least)
-    links = stage(spark, links.union(more), run, "links")
-
-    placed = stage(spark, with_component(links).select("node", "family", "block", "members", "component"), run, "placed")
-    largest = placed.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    rest = placed.join(largest, "family").where("component <> main").select("node", "family", "members")
-    counted = rest.groupBy("family").agg(F.count("*").alias("others"))
-    rest = rest.join(counted, "family").withColumn("among", F.expr(blocks("others")))
-    every_block = f"explode(sequence(0L, CAST(ceil(members / {BLOCK_SETS}) AS BIGINT) - 1))"
-    every_other = f"explode(sequence(0L, CAST(ceil(others / {BLOCK_SETS}) AS BIGINT) - 1))"
-    meet = rest.select("node", "family", F.expr(every_block).alias("block"), "among").union(
-        placed.join(counted, "family").select("node", "family", "block", F.expr(every_other).alias("among"))
+    led = shared.select("node", "first").distinct()
+    sizes = led.groupBy("first").agg(F.count("*").alias("members"))
+    blocked = led.join(sizes, "first").withColumn("block", F.expr(blocks("members"))).drop("members")
+    blocked = blocked.union(blocked.select(F.col("first").alias("node"), "first", "block")).distinct()
+    links = stage(spark, links_within(blocked.join(sets, "node"), ["first", "block"], least), run, "links")
+
+    placed = shared.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = placed.groupBy("signature").agg(F.count("*").alias("members"), F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b").drop("_a", "_b")
+    placed = stage(spark, placed.join(apart, "signature").withColumn("block", F.expr(blocks("members"))).select("node", "signature", "component", "members", "block"), run, "apart")
+    largest = placed.groupBy("signature", "component").agg(F.count("*").alias("n")).groupBy("signature").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    rest = placed.join(largest, "signature").where("component <> main").select("node", "signature", "members")
+    counted = rest.groupBy("signature").agg(F.count("*").alias("others"))
+    rest = rest.join(counted, "signature").withColumn("among", F.expr(blocks("others")))
+    every = lambda rows: F.explode(F.expr(f"sequence(0L, CAST(ceil({rows} / {BLOCK_SETS}) AS BIGINT) - 1)"))
+    meet = rest.select("node", "signature", every("members").alias("block"), "among").union(
+        placed.join(counted, "signature").select("node", "signature", "block", every("others").alias("among"))
     )
-    last = links_within(meet.join(large.select("node", "shingles"), "node"), ["family", "block", "among"], least)
-    return stage(spark, links.union(last), run, "links")
+    return links.union(links_within(meet.join(sets, "node"), ["signature", "block", "among"], least))
 
 
 def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -250,7 +244,7 @@ def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["node", "family"]].assign(shingles=[shingle_set(t, n).tobytes() for t in batch["text"]])
+            yield batch[["node"]].assign(shingles=[shingle_set(t, n).tobytes() for t in batch["text"]])
 
     sets = stage(spark, docs.mapInPandas(summarize, "doc_id long, n_shingles long, set_key binary"), run, "sets")
     equal = sets.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
@@ -259,11 +253,12 @@ def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     spared = sets.join(F.broadcast(hot), "set_key").where("doc_id <> first").select("doc_id")
 
     signed = docs.where("doc_id IS NOT NULL").join(spared, "doc_id", "left_anti").mapInPandas(sign, "node long, signature long")
-    sharing = Window.partitionBy("signature").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
-    pairs = signed.withColumn("first", F.first("node").over(sharing)).where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    families = connected_components(pairs.distinct()).withColumnRenamed("component", "family")
-    candidates = docs.join(families, docs["doc_id"] == families["node"]).dropDuplicates(["node"])
-    links = join_candidates(candidates.select("node", "family", "text").mapInPandas(shingle, "node long, family long, shingles binary"), least)
+    first_to_last = Window.partitionBy("signature").orderBy("node")
+    shared = signed.withColumn("first", F.first("node").over(first_to_last.rowsBetween(Window.unboundedPreceding, 0))).withColumn("next", F.lead("node").over(first_to_last))
+    shared = stage(spark, shared.where("node <> first OR node <> next").select("node", "signature", "first").distinct(), run, "shared")
+    candidates = docs.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
+    shingles = stage(spark, candidates.select("node", "text").mapInPandas(shingle, "node long, shingles binary"), run, "shingles")
+    links = join_candidates(shared, shingles, least)
 
     copies = sets.join(equal, "set_key").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = connected_components(links.union(copies))
