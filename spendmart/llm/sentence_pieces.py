@@ -3,8 +3,9 @@
 All ways to cut a text into pieces form a lattice.  A forward Viterbi pass gives the best score
 up to every place; an A* search that goes backwards from the end uses these as its exact
 estimates, so it only ever follows paths that are among the n best.  No piece crosses from a
-letter to a mark or into white space, so the lattice is searched part by part, repeated parts are
-looked up, and the same search then runs over the parts whose second choice costs least.
+letter to a mark or into white space, so the Viterbi pass runs part by part, and repeated parts are
+looked up.  It also tells what a part's second choice costs.  Only the n - 1 parts where that is
+least can differ in one of the n best, so the A* search runs over these alone.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 
-CACHED_PARTS = 600_000
+CACHED_PARTS = 800_000
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 BY_LETTERS = re.compile(f"{SPACE}*[^\\W\\d_]+|{SPACE}*(?:[^\\w{SPACE}]|[\\d_])+|{SPACE}+|.", re.DOTALL)
@@ -55,7 +56,7 @@ def n_best(edges: Sequence[Sequence[Edge]], n: int) -> list[tuple[float, list]]:
 
 
 class PieceLattice(dict):
-    """Maps a part of a text to (ids of its best segmentation, cost of the second, all n best)."""
+    """Maps a part of a text to (ids of its best segmentation, its score, cost of the second best)."""
 
     def __init__(self, model: str, n: int):
         pieces = sentencepiece.SentencePieceProcessor(model_file=model)
@@ -68,6 +69,7 @@ class PieceLattice(dict):
         self.pieces = {pieces.id_to_piece(i): (i, float(scores[i])) for i in every if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))}
         self.unknown = (pieces.unk_id(), float(scores.min()) - UNKNOWN_PENALTY)
         self.longest = max(map(len, self.pieces))
+        self.begun = {p[:k]: None for p in self.pieces for k in range(1, len(p))} | self.pieces
         self.text_of = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         mixes = re.compile(r"[^\W\d_]").search, re.compile(f"[^\\w{SPACE}]|[\\d_]").search
         self.cut = BY_SPACE if any(mixes[0](p) and mixes[1](p) for p in self.pieces) else BY_LETTERS
@@ -77,21 +79,48 @@ class PieceLattice(dict):
         for end in range(1, len(part) + 1):
             ending = [(start, found[1], (found[0],)) for start in range(max(0, end - self.longest), end) if (found := self.pieces.get(part[start:end]))]
             if part[end - 1] not in self.pieces:
-                ids = tuple(self.bytes[b] for b in part[end - 1].encode()) if self.bytes else self.unknown[:1]
-                ending.append((end - 1, self.unknown[1], ids))
+                ending.append((end - 1, self.unknown[1], self.unknown_ids(part[end - 1])))
             out.append(ending)
         return out
 
-    def __missing__(self, part: str) -> tuple[bytes, float, list]:
+    def __missing__(self, part: str) -> tuple[bytes, float, float]:
         if len(self) >= CACHED_PARTS:
             self.clear()
-        choices = [(score, np.array([i for ids in path for i in ids], "<i4").tobytes()) for score, path in n_best(self.edges(part), self.n)]
-        second = choices[0][0] - choices[1][0] if len(choices) > 1 else math.inf
-        found = (choices[0][1], second, choices)
-        if len(part) <= 64:
+        size, begun = len(part), self.begun
+        best, second, back = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1), [(0, ())] * (size + 1)
+        for start in range(size):
+            so_far, next_so_far = best[start], second[start]
+            steps = [] if begun.get(part[start]) else [(start + 1, (self.unknown_ids(part[start]), self.unknown[1]))]
+            for end in range(start + 1, size + 1):
+                found = begun.get(part[start:end], False)
+                if found:
+                    steps.append((end, found))
+                elif found is False:
+                    break
+            for end, (ids, score) in steps:
+                if so_far + score > best[end]:
+                    second[end] = max(best[end], next_so_far + score)
+                    best[end], back[end] = so_far + score, (start, ids)
+                elif so_far + score > second[end]:
+                    second[end] = so_far + score
+        ids, at = [], size
+        while at:
+            at, own = back[at]
+            ids.append(own)
+        found = (b"".join([i.to_bytes(4, "little") if isinstance(i, int) else np.array(i, "<i4").tobytes() for i in reversed(ids)]), best[size], best[size] - second[size])
+        if size <= 64:
             self[part] = found
         return found
 
+    def unknown_ids(self, char: str) -> tuple[int, ...]:
+        return tuple(self.bytes[b] for b in char.encode()) if self.bytes else self.unknown[:1]
+
+    def choices(self, part: str) -> list[tuple[float, bytes]]:
+        """The n best segmentations of a part, from the one that the lookup has."""
+        own, score, _ = self[part]
+        every = [(s, np.array([i for ids in path for i in ids], "<i4").tobytes()) for s, path in n_best(self.edges(part), self.n)]
+        return [(score, own), *(x for x in every if x[1] != own)][: self.n]
+
     def encode(self, text: str | None) -> tuple[np.ndarray, float, list[tuple[float, list]]]:
         """Ids of the best segmentation, its score, and the next best ones as changes to it.
 
@@ -99,13 +128,14 @@ class PieceLattice(dict):
         """
         if not text:
             return np.zeros(0, "i4"), 0.0, []
-        found = [self[p] for p in self.cut.findall(SPACE + text.replace(" ", SPACE))]
+        parts = self.cut.findall(SPACE + text.replace(" ", SPACE))
+        found = [self[p] for p in parts]
         ids = np.frombuffer(b"".join([f[0] for f in found]), "<i4")
-        total = math.fsum([f[2][0][0] for f in found])
-        second = np.array([f[1] for f in found])
-        at = np.sort(np.argsort(second, kind="stable")[: self.n - 1])  # no other part can differ in one of the n best
+        total = math.fsum([f[1] for f in found])
+        second = np.array([f[2] for f in found])
+        at = np.sort(np.argsort(second, kind="stable")[: self.n - 1])
         ends = np.cumsum([len(f[0]) // 4 for f in found]) if len(at) else []
-        lattice = [[(k, score - found[i][2][0][0], (i, own)) for score, own in found[i][2]] for k, i in enumerate(at)]
+        lattice = [[(k, score - found[i][1], (i, own)) for score, own in self.choices(parts[i])] for k, i in enumerate(at)]
         others = []
         for loss, path in n_best(lattice, self.n)[1:]:
             changes = [(int(ends[i]) - len(found[i][0]) // 4, int(ends[i]), np.frombuffer(own, "<i4").tolist()) for i, own in path if own != found[i][0]]
