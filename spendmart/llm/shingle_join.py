@@ -188,33 +188,31 @@ def blocks(rows: str) -> str:
     return f"pmod(xxhash64(node, 5), greatest(1, CAST(ceil({rows} / {BLOCK_SETS}) AS BIGINT)))"
 
 
-def join_candidates(shared: DataFrame, sets: DataFrame, least: Threshold) -> DataFrame:
-    """Links among ``sets`` (node, shingles); only those with a signature in common may be similar.
+def join_candidates(led: DataFrame, sets: DataFrame, least: Threshold) -> DataFrame:
+    """Links among ``sets`` (node, shingles); sets may be similar only if they are in a group together.
 
-    ``shared`` (node, signature, first) holds the signatures that several sets have, with the
-    first of these sets.  All sets that have the same first one are joined to begin with, in
-    blocks, which makes most near copies one component.  Then a signature's sets are compared
-    again where they are in different components: those outside its largest one with all.
+    ``led`` (node, first) names the groups, each by its first set.  A group of up to BLOCK_SETS
+    sets is joined in one go.  Larger ones are joined block by block, which makes most near
+    copies one component; then the sets outside a group's largest component meet all its blocks.
     """
     spark, run = sets.sparkSession, new_run_dir(sets.sparkSession, "shingle-join")
-    led = shared.select("node", "first").distinct()
     sizes = led.groupBy("first").agg(F.count("*").alias("members"))
-    blocked = led.join(sizes, "first").withColumn("block", F.expr(blocks("members"))).drop("members")
-    blocked = blocked.union(blocked.select(F.col("first").alias("node"), "first", "block")).distinct()
-    links = stage(spark, links_within(blocked.join(sets, "node"), ["first", "block"], least), run, "links")
-
-    placed = shared.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("signature").agg(F.count("*").alias("members"), F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a <> _b").drop("_a", "_b")
-    placed = stage(spark, placed.join(apart, "signature").withColumn("block", F.expr(blocks("members"))).select("node", "signature", "component", "members", "block"), run, "apart")
-    largest = placed.groupBy("signature", "component").agg(F.count("*").alias("n")).groupBy("signature").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    rest = placed.join(largest, "signature").where("component <> main").select("node", "signature", "members")
-    counted = rest.groupBy("signature").agg(F.count("*").alias("others"))
-    rest = rest.join(counted, "signature").withColumn("among", F.expr(blocks("others")))
+    led = stage(spark, led.join(sizes, "first").withColumn("block", F.expr(blocks("members"))), run, "groups")
+    links = stage(spark, links_within(led.join(sets, "node"), ["first", "block"], least), run, "links")
+    large = led.where(F.col("members") > BLOCK_SETS)
+    if large.isEmpty():
+        return links
+
+    placed = stage(spark, large.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")), run, "placed")
+    largest = placed.groupBy("first", "component").agg(F.count("*").alias("n")).groupBy("first").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    rest = placed.join(largest, "first").where("component <> main").select("node", "first", "members")
+    counted = rest.groupBy("first").agg(F.count("*").alias("others"))
+    rest = rest.join(counted, "first").withColumn("among", F.expr(blocks("others")))
     every = lambda rows: F.explode(F.expr(f"sequence(0L, CAST(ceil({rows} / {BLOCK_SETS}) AS BIGINT) - 1)"))
-    meet = rest.select("node", "signature", every("members").alias("block"), "among").union(
-        placed.join(counted, "signature").select("node", "signature", "block", every("others").alias("among"))
+    meet = rest.select("node", "first", every("members").alias("block"), "among").union(
+        placed.join(counted, "first").select("node", "first", "block", every("others").alias("among"))
     )
-    return links.union(links_within(meet.join(sets, "node"), ["signature", "block", "among"], least))
+    return links.union(links_within(meet.join(sets, "node"), ["first", "block", "among"], least))
 
 
 def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -253,12 +251,13 @@ def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     spared = sets.join(F.broadcast(hot), "set_key").where("doc_id <> first").select("doc_id")
 
     signed = docs.where("doc_id IS NOT NULL").join(spared, "doc_id", "left_anti").mapInPandas(sign, "node long, signature long")
-    first_to_last = Window.partitionBy("signature").orderBy("node")
-    shared = signed.withColumn("first", F.first("node").over(first_to_last.rowsBetween(Window.unboundedPreceding, 0))).withColumn("next", F.lead("node").over(first_to_last))
-    shared = stage(spark, shared.where("node <> first OR node <> next").select("node", "signature", "first").distinct(), run, "shared")
-    candidates = docs.join(shared.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
+    # Sets with a signature in common are in the group of the first of them, and so is that one itself.
+    sharing = Window.partitionBy("signature").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
+    led = signed.withColumn("first", F.first("node").over(sharing)).where("node <> first").select("node", "first").distinct()
+    led = stage(spark, led.union(led.select("first", "first").distinct()), run, "led")
+    candidates = docs.join(led.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
     shingles = stage(spark, candidates.select("node", "text").mapInPandas(shingle, "node long, shingles binary"), run, "shingles")
-    links = join_candidates(shared, shingles, least)
+    links = join_candidates(led, shingles, least)
 
     copies = sets.join(equal, "set_key").where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = connected_components(links.union(copies))
