@@ -32,6 +32,7 @@ from spendmart.session import new_run_dir, stage
 
 CACHED_WORDS = 500_000
 BLOCK_SETS = 512
+ANCHORS = 32
 CLASS_RATIO = 1.5
 HOT_SHARE = 1e-4
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -192,14 +193,17 @@ def join_candidates(led: DataFrame, sets: DataFrame, least: Threshold) -> DataFr
     """Links among ``sets`` (node, shingles); sets may be similar only if they are in a group together.
 
     ``led`` (node, first) names the groups, each by its first set.  A group of up to BLOCK_SETS
-    sets is joined in one go.  Larger ones are joined block by block, which makes most near
-    copies one component; then the sets outside a group's largest component meet all its blocks.
+    sets is joined in one go.  Larger ones are joined block by block, with about ANCHORS of the
+    group's sets in every block, which makes most near copies one component; then the sets outside a group's largest component meet all its blocks.
     """
     spark, run = sets.sparkSession, new_run_dir(sets.sparkSession, "shingle-join")
     sizes = led.groupBy("first").agg(F.count("*").alias("members"))
     led = stage(spark, led.join(sizes, "first").withColumn("block", F.expr(blocks("members"))), run, "groups")
-    links = stage(spark, links_within(led.join(sets, "node"), ["first", "block"], least), run, "links")
     large = led.where(F.col("members") > BLOCK_SETS)
+    every = lambda rows: F.explode(F.expr(f"sequence(0L, CAST(ceil({rows} / {BLOCK_SETS}) AS BIGINT) - 1)"))
+    anchors = large.where(f"pmod(xxhash64(node, 9), greatest(1, members DIV {ANCHORS})) = 0").select("node", "first", every("members").alias("block"))
+    blocked = led.select("node", "first", "block").union(anchors).join(sets, "node")
+    links = stage(spark, links_within(blocked, ["first", "block"], least), run, "links")
     if large.isEmpty():
         return links
 
@@ -208,7 +212,6 @@ def join_candidates(led: DataFrame, sets: DataFrame, least: Threshold) -> DataFr
     rest = placed.join(largest, "first").where("component <> main").select("node", "first", "members")
     counted = rest.groupBy("first").agg(F.count("*").alias("others"))
     rest = rest.join(counted, "first").withColumn("among", F.expr(blocks("others")))
-    every = lambda rows: F.explode(F.expr(f"sequence(0L, CAST(ceil({rows} / {BLOCK_SETS}) AS BIGINT) - 1)"))
     meet = rest.select("node", "first", every("members").alias("block"), "among").union(
         placed.join(counted, "first").select("node", "first", "block", every("others").alias("among"))
     )
