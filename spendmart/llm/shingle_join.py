@@ -33,6 +33,7 @@ from spendmart.session import new_run_dir, stage
 CACHED_WORDS = 500_000
 BLOCK_SETS = 512
 ANCHORS = 32
+HEAD = 32
 CLASS_RATIO = 1.5
 HOT_SHARE = 1e-4
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -133,6 +134,24 @@ class Trie:
                     to += 1
                 todo.append((at, to, end, own))
                 at = to
+        self.heads = [self.heads_of(node[4], node[3]) if node[4] else None for node in self.nodes]
+
+    def heads_of(self, children: list[int], depth: int) -> tuple[np.ndarray, ...]:
+        """Of all children of a node: their first n-grams (the last repeated to fill up), how many, least and most sizes."""
+        runs = [self.nodes[c][2][:HEAD] for c in children]
+        heads = np.stack([np.r_[r, np.repeat(r[-1:], HEAD - len(r))] for r in runs])
+        sizes = [self.sizes[self.nodes[c][0] : self.nodes[c][1]] for c in children]
+        counts = np.array([len(r) for r in runs])
+        return np.array(children), heads, counts, np.array([x.min() for x in sizes]), np.array([x.max() for x in sizes]) - depth - counts
+
+    def promising(self, node: int, own: np.ndarray, overlap: int, least: Threshold) -> list[int]:
+        """Children that can still reach the overlap needed, judging all of them by their heads at once."""
+        children, heads, counts, smallest, remaining = self.heads[node]
+        at = np.searchsorted(own, heads)
+        hits = ((own[np.minimum(at, len(own) - 1)] == heads) & (np.arange(HEAD) < counts[:, None])).sum(1)
+        passed = np.searchsorted(own, heads[:, -1], "right")
+        need = -(-least.percent * (len(own) + smallest) // (100 + least.percent))
+        return children[overlap + hits + np.minimum(len(own) - passed, remaining) >= need].tolist()
 
     def link(self, x: int, least: Threshold, component: np.ndarray) -> Iterator[int]:
         """Sets similar to set ``x``, but for those that its component holds already."""
@@ -158,7 +177,8 @@ class Trie:
                     break
                 if component[y] != component[x] and least.met(overlap, len(own), depth):
                     yield y
-            todo += [(c, overlap, passed) for c in children]
+            if children:
+                todo += [(c, overlap, passed) for c in self.promising(node, own, overlap, least)]
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], least: Threshold) -> list[tuple[int, int]]:
