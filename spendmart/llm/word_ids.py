@@ -14,13 +14,15 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 #: Unicode white space, which is what \s means to the tokenizers library.
 SPACE = "\t-\r \x85\xa0  -     　"
 #: A run of other characters takes one space before it; of longer white space, the last character stands alone.
 PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Letters, then marks: split between the two by word-level and byte-level tokenizers alike.
-PLAIN = re.compile("( ?)([A-Za-z]+)([.,;:!?]*)")
+#: Apostrophes (contractions) and < (special strings) are left to the library.
+PLAIN = re.compile(f"( ?)([{LETTERS}]+)([!-&(-/:;=>?@\\[-`{{-~]*)")
 
 
 class WordIds(dict):
@@ -33,6 +35,7 @@ class WordIds(dict):
         self.drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
         self.folds_case = self.ids("A") == self.ids("a")
         self.space_mark = "" if self.drops_space else self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x100)) if c.isalpha()}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.stems: dict[str, bytes] = {}
@@ -54,7 +57,8 @@ class WordIds(dict):
             self.clear()
         if plain := PLAIN.fullmatch(part):
             space, letters, marks = plain.groups()
-            found = self.stem((self.space_mark if space else "") + (letters.lower() if self.folds_case else letters))
+            letters = letters.lower() if self.folds_case else letters
+            found = self.stem((self.space_mark if space else "") + (letters if letters.isascii() else letters.translate(self.spelling)))
             if marks:
                 found += self.stem(marks)
         else:

@@ -17,7 +17,7 @@ from spendmart.session import new_run_dir
 ODD = [
     None, "", " ", "\n\n", "a", "Don't  STOP, it's\tfine…", "one  two   three    four\n\n\n five \n six", "x y  z   w  v",
     "a\x1cb \x1f c", "été naïve Straße ΣΑΣ İstanbul é ́x", "12345 6 7,8.9", "see <|endoftext|> and  <|endoftext|>x<|startoftext|> y", "日本語 テキスト 🙂🙂",
-    "end...", "word!? (word) [x]", "a" * 500, "'s 't 're 'lling we'll 've",
+    "end...", "word!? (word) [x]", "a" * 500, "Ünïcödé ÇA façon! ßÿÞ*** naïve&&& x|y [z] a_b `q` ~t~ w%%%", "'s 't 're 'lling we'll 've",
 ]
 
 
