@@ -23,6 +23,7 @@ CSV_OPTIONS = {
     "nullValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "encoding": "UTF-8",
+    "lineSep": "\n",  # so that a carriage return is text like any other
     "mode": "FAILFAST",
 }
 

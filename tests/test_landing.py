@@ -33,13 +33,13 @@ def _ride(qru, comment, agency):
 
 
 def test_csv_snapshot_replaces_only_landed_archives(spark):
-    # Made-up rides; comments hold commas, quotes, blanks and accents.
+    # Made-up rides; comments hold commas, quotes, a carriage return, blanks and accents.
     root = new_run_dir(spark, "test-land-csv")
-    rows = [("a.zip", *_ride(1, 'quoted "x", comma', " Órgão ")), ("a.zip", *_ride(2, "", "")), ("b.zip", *_ride(3, None, None))]
+    rows = [("a.zip", *_ride(1, 'quoted "x", comma\r', " Órgão ")), ("a.zip", *_ride(2, "", "")), ("b.zip", *_ride(3, None, None))]
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField("archive", T.StringType())] + list(RIDE_SCHEMA.fields))
     land_csv_snapshots(spark.createDataFrame(rows, schema), f"{root}/landing")
     land_csv_snapshots(spark.createDataFrame([("b.zip", *_ride(4, "new", "B"))], schema), f"{root}/landing")
     got = sorted((r["archive"], r["qru_corrida"], r["conteste_info"], r["nome_orgao"]) for r in read_csv_snapshots(spark, f"{root}/landing").collect())
-    assert got == [("a.zip", 1, 'quoted "x", comma', " Órgão "), ("a.zip", 2, "", ""), ("b.zip", 4, "new", "B")]
+    assert got == [("a.zip", 1, 'quoted "x", comma\r', " Órgão "), ("a.zip", 2, "", ""), ("b.zip", 4, "new", "B")]
