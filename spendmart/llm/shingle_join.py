@@ -34,6 +34,9 @@ CACHED_WORDS = 500_000
 BLOCK_SETS = 512
 ANCHORS = 32
 HEAD = 32
+#: So many sets walk a tree together, fewer where they would need a table of more cells.
+WALKS = 64
+WALK_CELLS = 4_000_000
 CLASS_RATIO = 1.5
 HOT_SHARE = 1e-4
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -108,88 +111,80 @@ def signatures(shingles: np.ndarray, least: Threshold) -> np.ndarray:
     return np.concatenate(out).view("i8")
 
 
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count says, in one array."""
+    return np.arange(counts.sum()) + np.repeat(starts - (counts.cumsum() - counts), counts)
+
+
 class Trie:
-    """Sorted sets in lexicographic order; a node is a range of them and the n-grams they go on with."""
+    """Sorted sets in lexicographic order as a tree whose nodes are numbered level by level.
+
+    A node stands for the sets ``lo`` to ``hi`` (excluded), which agree in their n-grams
+    ``begin`` to ``end``; the first ``ended`` of them have no more.  A run of common n-grams is
+    cut where its depth doubles, so that a walk can give it up early.  All nodes of a
+    level are judged at once, for several sets that walk the tree together.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
         self.sizes = np.array([len(s) for s in sets])
-        self.nodes: list[tuple[int, int, np.ndarray, int, list[int]]] = []  # first, last + 1, n-grams, depth after them, children
-        todo = [(0, len(sets), 0, -1)]
-        while todo:
-            lo, hi, depth, parent = todo.pop()
-            first, last = sets[lo], sets[hi - 1]
-            both = min(len(first), len(last))
-            apart = np.flatnonzero(first[depth:both] != last[depth:both])
-            end = depth + int(apart[0]) if len(apart) else both
-            if parent >= 0:
-                self.nodes[parent][4].append(len(self.nodes))
-            self.nodes.append((lo, hi, first[depth:end], end, []))
-            at, own = lo, len(self.nodes) - 1
-            while at < hi and len(sets[at]) == end:
-                at += 1
-            while at < hi:
-                to = at + 1
-                while to < hi and sets[to][end] == sets[at][end]:
-                    to += 1
-                todo.append((at, to, end, own))
-                at = to
-        self.heads = [self.heads_of(node[4], node[3]) if node[4] else None for node in self.nodes]
-
-    def heads_of(self, children: list[int], depth: int) -> tuple[np.ndarray, ...]:
-        """Of all children of a node: their first n-grams (the last repeated to fill up), how many, least and most sizes."""
-        runs = [self.nodes[c][2][:HEAD] for c in children]
-        heads = np.stack([np.r_[r, np.repeat(r[-1:], HEAD - len(r))] for r in runs])
-        sizes = [self.sizes[self.nodes[c][0] : self.nodes[c][1]] for c in children]
-        counts = np.array([len(r) for r in runs])
-        return np.array(children), heads, counts, np.array([x.min() for x in sizes]), np.array([x.max() for x in sizes]) - depth - counts
-
-    def promising(self, node: int, own: np.ndarray, overlap: int, least: Threshold) -> list[int]:
-        """Children that can still reach the overlap needed, judging all of them by their heads at once."""
-        children, heads, counts, smallest, remaining = self.heads[node]
-        at = np.searchsorted(own, heads)
-        hits = ((own[np.minimum(at, len(own) - 1)] == heads) & (np.arange(HEAD) < counts[:, None])).sum(1)
-        passed = np.searchsorted(own, heads[:, -1], "right")
-        need = -(-least.percent * (len(own) + smallest) // (100 + least.percent))
-        return children[overlap + hits + np.minimum(len(own) - passed, remaining) >= need].tolist()
-
-    def link(self, x: int, least: Threshold, component: np.ndarray) -> Iterator[int]:
-        """Sets similar to set ``x``, but for those that its component holds already."""
-        own = self.sets[x]
-        todo = [(0, 0, 0)]
-        while todo:
-            node, overlap, passed = todo.pop()
-            lo, hi, run, depth, children = self.nodes[node]
-            if (component[lo:hi] == component[x]).all():
-                continue
+        self.starts = np.r_[0, self.sizes.cumsum()]
+        known, self.grams = np.unique(np.concatenate(sets), return_inverse=True)  # numbers in the same order as the hashes
+        self.known = len(known)
+        todo, nodes = [(0, len(sets), 0)], []
+        for lo, hi, begin in todo:  # grows on the way
+            first, last = self.own(lo), self.own(hi - 1)
+            end = min(len(first), len(last), max(HEAD, 2 * begin))
+            apart = np.flatnonzero(first[begin:end] != last[begin:end])
+            end = begin + int(apart[0]) if len(apart) else end
             sizes = self.sizes[lo:hi]
-            need = least.overlap(len(own), int(sizes.min()))
-            if overlap + min(len(own) - passed, int(sizes.max()) - depth + len(run)) < need:
-                continue
-            if len(run):
-                to = int(np.searchsorted(own, run[-1], "right"))
-                overlap += len(np.intersect1d(own[passed:to], run, assume_unique=True))
-                passed = to
-            if overlap + min(len(own) - passed, int(sizes.max()) - depth) < need:
-                continue
-            for y in range(lo, hi):
-                if self.sizes[y] != depth:
-                    break
-                if component[y] != component[x] and least.met(overlap, len(own), depth):
-                    yield y
-            if children:
-                todo += [(c, overlap, passed) for c in self.promising(node, own, overlap, least)]
+            ended = int((sizes == end).sum())  # they sort before the longer ones
+            follow = self.grams[self.starts[lo + ended : hi] + end]
+            cuts = [lo + ended, *(lo + ended + 1 + np.flatnonzero(follow[1:] != follow[:-1])).tolist(), hi] if len(follow) else []
+            nodes.append((lo, hi, begin, end, ended, sizes.min(), sizes.max(), len(todo), max(0, len(cuts) - 1)))
+            todo += [(a, b, end) for a, b in zip(cuts, cuts[1:], strict=False)]
+        self.nodes = np.array(nodes).T
+
+    def own(self, x: int) -> np.ndarray:
+        return self.grams[self.starts[x] : self.starts[x + 1]]
+
+    def similar(self, xs: np.ndarray, least: Threshold, component: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs of a set of ``xs`` and a similar later one, but for those in one component already."""
+        held = np.zeros((len(xs), self.known), bool)
+        for row, x in zip(held, xs, strict=True):
+            row[self.own(x)] = True
+        passed = held.cumsum(1, dtype="i4")
+        wanted = (component != component[xs, None]) & (np.arange(len(component)) > xs[:, None])
+        before = np.pad(wanted.cumsum(1, dtype="i4"), ((0, 0), (1, 0)))
+        who, at, overlap = np.arange(len(xs)), np.zeros(len(xs), int), np.zeros(len(xs), int)
+        while len(at):
+            lo, hi, begin, _, _, smallest, largest, _, _ = self.nodes[:, at]
+            size, gram = self.sizes[xs[who]], self.grams[self.starts[lo] + begin]
+            remaining = np.minimum(size - passed[who, gram] + held[who, gram], largest - begin)
+            able = (before[who, hi] > before[who, lo]) & (overlap + remaining >= least.overlap(size, smallest))
+            who, at, overlap, size = who[able], at[able], overlap[able], size[able]
+            lo, _, begin, end, ended, _, _, child, children = self.nodes[:, at]
+            length, stops = end - begin, (end - begin).cumsum()
+            hits = held[np.repeat(who, length), self.grams[ranges(self.starts[lo] + begin, length)]]
+            hits = np.pad(hits.cumsum(), (1, 0))
+            overlap = overlap + hits[stops] - hits[stops - length]
+            met = least.met(overlap, size, end)
+            for x, y in zip(np.repeat(who[met], ended[met]), ranges(lo[met], ended[met]), strict=True):
+                if wanted[x, y]:
+                    yield int(xs[x]), int(y)
+            who, at, overlap = np.repeat(who, children), ranges(child, children), np.repeat(overlap, children)
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], least: Threshold) -> list[tuple[int, int]]:
     """Links that join the same components as all similar pairs of these sets do."""
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
     trie, component, out = Trie([sets[i] for i in order]), np.arange(len(sets)), []
-    for x in range(len(order)):
-        for y in trie.link(x, least, component):
+    at, together = 0, max(1, min(WALKS, WALK_CELLS // trie.known))
+    while at < len(order):
+        for x, y in trie.similar(np.arange(at, min(at + together, len(order))), least, component):
             if component[x] != component[y]:
                 component[component == component[y]] = component[x]
                 out.append((int(ids[order[x]]), int(ids[order[y]])))
+        at += together
     return out
 
 
