@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _COMMITS = "_commits"
 
@@ -111,12 +112,13 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, note: str = "")
     return publish_tables(spark, path, {"data": df}, note=note)
 
 
-def read_table(spark: SparkSession, path: str, name: str = "data") -> DataFrame:
+def read_table(spark: SparkSession, path: str, name: str = "data", schema: StructType | None = None) -> DataFrame:
     """Read the newest published version of a table (or of one table of a group)."""
     vdir = current_version(spark, path)
     if vdir is None:
         raise FileNotFoundError(f"no published version at {path}")
-    return spark.read.parquet(f"{vdir}/{name}")
+    reader = spark.read.schema(schema) if schema else spark.read  # a partitioned table without rows has no files to tell it
+    return reader.parquet(f"{vdir}/{name}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.contracts import EXPENSE_NAMES, LOAD_KEY, RIDE_NAMES
+from spendmart.contracts import EXPENSE_NAMES, EXPENSE_SCHEMA, LOAD_KEY, RIDE_NAMES
 from spendmart.operators import quality as Q
 from spendmart.operators import tables as TB
 from spendmart.plans import expense_ingest as EI
@@ -103,6 +103,12 @@ class ExpenseLoad:
     done: bool
 
 
+def request_marks(pages: DataFrame) -> DataFrame:
+    """One row per load with ``requests``, a mark that changes when the load has new requests."""
+    request = F.xxhash64("page_offset", "attempt", "fetched_at", "status_code").cast("decimal(38,0)")
+    return pages.groupBy(*LOAD_KEY).agg(F.sum(request).alias("requests"))
+
+
 def run_expense_loads(
     spark: SparkSession,
     pages: DataFrame,
@@ -114,7 +120,9 @@ def run_expense_loads(
     """Apply the next pending loads of ``pages`` to the raw expense table, oldest first.
 
     Each published version of ``raw_expenses`` carries a ledger of the loads finished
-    so far (applied or refused).  A run skips those, takes the next ``max_loads``
+    so far (applied or refused) and the requests each was made of.  A run skips those
+    with no new requests since, so a month fetched again is applied again and a refused
+    load gets another chance when its missing pages arrive.  It takes the next ``max_loads``
     pending loads in (year, month, organisation) order (all when None), and
     publishes table, report and ledger in one commit.  A run stopped before its
     commit leaves only an unpublished folder, which the next run ignores, so its
@@ -126,10 +134,12 @@ def run_expense_loads(
     path = f"{root}/raw_expenses"
     started = TB.table_exists(spark, path)
     current = read_raw_expenses(spark, path) if started else target.select(*EXPENSE_NAMES)
-    all_loads = pages.select(*LOAD_KEY).distinct() if order is None else order.select(*LOAD_KEY)
+    all_loads = request_marks(pages)
+    if order is not None:
+        all_loads = all_loads.join(order.select(*LOAD_KEY), LOAD_KEY, "left_semi")
     if started:
         ledger = TB.read_table(spark, path, "ledger")
-        pending = all_loads.join(ledger, LOAD_KEY, "left_anti")
+        pending = all_loads.join(ledger, [*LOAD_KEY, "requests"], "left_anti")
         earlier = TB.read_table(spark, path, "loads")
     else:
         ledger = all_loads.limit(0)
@@ -153,14 +163,15 @@ def run_expense_loads(
     final = EI.apply_expense_loads(current, batch)
     loads = EI.load_report(current, batch, report)
     if earlier is not None:
-        loads = earlier.unionByName(loads)
+        loads = earlier.join(chosen, LOAD_KEY, "left_anti").unionByName(loads)
+    ledger = ledger.join(chosen, LOAD_KEY, "left_anti").unionByName(chosen)
     _together(
         lambda: EI.rejected_records(typed, status).write.mode("append").parquet(f"{root}/quarantine/expenses"),
-        lambda: land_json_by_period(batch.select(*EXPENSE_NAMES), f"{root}/landing/expenses"),
+        lambda: land_json_by_period(batch.select(*LOAD_KEY, *EXPENSE_NAMES), f"{root}/landing/expenses", ("ano", "mes", "organizacao")),
         lambda: TB.publish_tables(
             spark,
             path,
-            {"data": final, "loads": loads, "ledger": ledger.unionByName(chosen)},
+            {"data": final, "loads": loads, "ledger": ledger},
             note=json.dumps({"run": uuid.uuid4().hex}),
             partition_by={"data": list(PERIOD)},
         ),
@@ -178,8 +189,7 @@ def read_raw_expenses(spark: SparkSession, path: str) -> DataFrame:
     It is stored partitioned by reference period, so a filter on year and month
     reads only that period's folder.
     """
-    df = TB.read_table(spark, path)
-    return df.select(*[F.col(c).cast("int").alias(c) if c in PERIOD else F.col(c) for c in EXPENSE_NAMES])
+    return TB.read_table(spark, path, schema=EXPENSE_SCHEMA).select(*EXPENSE_NAMES)
 
 
 _LOADS_SCHEMA = (

@@ -2,16 +2,14 @@
 
 ``PagedExpenseSource`` is a Python data source with one input partition per
 (organisation, year, month).  Each partition walks its own pages: offset 0 first,
-then offset = items read so far, until a page says ``hasMore`` is false.  A failed
-request is retried up to ``max_attempts`` times.  Rows stream out as pages arrive
-(no load is buffered in a task); a load whose paging fails emits one ``failed``
-row, and ``read_expense_api`` drops every item of such loads with an anti join, so
-a failed load publishes nothing.
+then offset = items read so far, until a page says ``hasMore`` is false.  A request that
+fails, by its status or on the network, is tried up to ``max_attempts`` times.  Every
+request gives one row, written as it is answered, so a load that can't be read shows up too.
 
 The page fetcher is pluggable: ``make_fetcher`` returns a callable
-``fetch(organizacao, ano, mes, offset) -> (status_code, body)``; it raises
-``PageUnavailable`` when a page can no longer be obtained.  The default fetcher
-calls the HTTP API named by the ``url`` option.
+``fetch(organizacao, ano, mes, offset) -> (status_code, body)``, with no status when the
+network failed; it raises ``PageUnavailable`` when trying again is of no use.  The default
+fetcher calls the HTTP API named by the ``url`` option.
 """
 
 from __future__ import annotations
@@ -19,26 +17,26 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from spendmart.session import ship_package
+from spendmart.contracts import LOAD_KEY
+from spendmart.session import new_run_dir, ship_package, stage
+from spendmart.sources.expense_pages import flatten, load_status, successful_pages, walk
 
-OUTPUT_SCHEMA = (
-    "organizacao string, ano int, mes int, page_offset bigint, item_index int, item string, status string"
-)
-# With option emit=attempts: one row per request, in the fetched-pages table's layout.
+# One row per request, in the fetched-pages table's layout.
 ATTEMPTS_SCHEMA = (
     "organizacao string, ano int, mes int, page_offset bigint, attempt int, fetched_at timestamp, "
     "status_code int, body string"
 )
-Fetch = Callable[[str, int, int, int], tuple[int, str | None]]
+Fetch = Callable[[str, int, int, int], tuple[int | None, str | None]]
 
 
 class PageUnavailable(RuntimeError):
-    """A page cannot be fetched (no attempts left)."""
+    """A page cannot be fetched, however often it is asked for."""
 
 
 class LoadPartition(InputPartition):
@@ -49,19 +47,20 @@ class LoadPartition(InputPartition):
 
 def http_fetcher(url: str, timeout: float = 60.0) -> Fetch:
     """Fetch one page over HTTP GET with the API's query parameters."""
+    import http.client
     import urllib.error
     import urllib.parse
     import urllib.request
 
-    def fetch(organizacao: str, ano: int, mes: int, offset: int) -> tuple[int, str | None]:
+    def fetch(organizacao: str, ano: int, mes: int, offset: int) -> tuple[int | None, str | None]:
         query = urllib.parse.urlencode({"organizacao": organizacao, "ano": ano, "mes": mes, "offset": offset})
         try:
             with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, None
-        except (urllib.error.URLError, TimeoutError) as err:
-            raise PageUnavailable(str(err)) from err
+        except (OSError, http.client.HTTPException):  # no connection, a time-out or a body cut short
+            return None, None
 
     return fetch
 
@@ -77,70 +76,32 @@ class PagedExpenseReader(DataSourceReader):
     def partitions(self) -> list[InputPartition]:
         return [LoadPartition(o, int(a), int(m)) for o, a, m in self.loads]
 
-    def _page(self, fetch: Fetch, p: LoadPartition, offset: int) -> dict | None:
-        for attempt in range(1, self.max_attempts + 1):
-            try:
-                status, body = fetch(p.organizacao, p.ano, p.mes, offset)
-            except PageUnavailable:
-                return None
-            if status == 200 and body is not None:
-                try:
-                    page = json.loads(body)
-                except ValueError:
-                    page = None
-                if isinstance(page, dict) and isinstance(page.get("items"), list) and isinstance(page.get("hasMore"), bool):
-                    return page
-            if self.backoff:
-                time.sleep(self.backoff * attempt)
-        return None
+    def _page(self, body: str | None) -> dict | None:
+        """The page in this body, if it is one."""
+        try:
+            page = json.loads(body or "")
+        except ValueError:
+            return None
+        whole = isinstance(page, dict) and isinstance(page.get("items"), list) and isinstance(page.get("hasMore"), bool)
+        return page if whole else None
 
     def read(self, partition: LoadPartition) -> Iterator[tuple]:
-        if self.options.get("emit") == "attempts":
-            yield from self._attempts(partition)
-            return
-        yield from self._items(partition)
-
-    def _attempts(self, p: LoadPartition) -> Iterator[tuple]:
         """Every request of the walk as (load, offset, attempt, fetched_at, status, body)."""
-        import datetime
-
-        fetch = self.make_fetcher(self.options)
-        offset = 0
+        fetch, p, offset = self.make_fetcher(self.options), partition, 0
         while True:
-            page = None
             for attempt in range(1, self.max_attempts + 1):
-                fetched_at = datetime.datetime.now(datetime.timezone.utc)
+                fetched_at = datetime.now(timezone.utc)
                 try:
                     status, body = fetch(p.organizacao, p.ano, p.mes, offset)
                 except PageUnavailable:
+                    yield (p.organizacao, p.ano, p.mes, offset, attempt, fetched_at, None, None)
                     return
                 yield (p.organizacao, p.ano, p.mes, offset, attempt, fetched_at, status, body)
-                if status == 200 and body is not None:
-                    try:
-                        page = json.loads(body)
-                    except ValueError:
-                        page = None
-                    if isinstance(page, dict) and isinstance(page.get("items"), list) and isinstance(page.get("hasMore"), bool):
-                        break
-                    page = None
-                if self.backoff:
-                    time.sleep(self.backoff * attempt)
-            if page is None or not page["hasMore"] or not page["items"]:
-                return
-            offset += len(page["items"])
-
-    def _items(self, partition: LoadPartition) -> Iterator[tuple]:
-        fetch = self.make_fetcher(self.options)
-        p = partition
-        offset = 0
-        while True:
-            page = self._page(fetch, p, offset)
-            if page is None or (page["hasMore"] and not page["items"]):
-                yield (p.organizacao, p.ano, p.mes, offset, None, None, "failed")
-                return
-            for i, item in enumerate(page["items"]):
-                yield (p.organizacao, p.ano, p.mes, offset, i, json.dumps(item, ensure_ascii=False), "ok")
-            if not page["hasMore"]:
+                page = self._page(body) if status == 200 else None
+                if page:
+                    break
+                time.sleep(self.backoff * attempt)
+            if not page or not page["hasMore"] or not page["items"]:
                 return
             offset += len(page["items"])
 
@@ -153,7 +114,7 @@ class PagedExpenseSource(DataSource):
         return "paged_expenses"
 
     def schema(self) -> str:
-        return ATTEMPTS_SCHEMA if self.options.get("emit") == "attempts" else OUTPUT_SCHEMA
+        return ATTEMPTS_SCHEMA
 
     def make_fetcher(self, options: dict[str, str]) -> Fetch:
         return http_fetcher(options["url"])
@@ -162,27 +123,6 @@ class PagedExpenseSource(DataSource):
         return PagedExpenseReader(self.options, self.make_fetcher)
 
 
-def read_expense_api(
-    spark: SparkSession, loads: list[tuple[str, int, int]], source: type[DataSource] = PagedExpenseSource, **options: str
-) -> tuple[DataFrame, DataFrame]:
-    """(items of every fully read load, failed loads with the offset where paging failed)."""
-    import spendmart
-
-    ship_package(spark, spendmart)
-    if source.__module__.split(".")[0] != "spendmart":
-        ship_package(spark, __import__(source.__module__.split(".")[0]))
-    spark.dataSource.register(source)
-    raw = (
-        spark.read.format(source.name())
-        .option("loads", json.dumps([[o, int(a), int(m)] for o, a, m in loads]))
-        .options(**options)
-        .load()
-    )
-    failed = raw.where(F.col("status") == "failed").select("organizacao", "ano", "mes", F.col("page_offset").alias("failed_offset"))
-    items = raw.where(F.col("status") == "ok").join(failed, ["organizacao", "ano", "mes"], "left_anti")
-    return items.drop("status"), failed
-
-
 def fetch_expense_pages(
     spark: SparkSession, loads: list[tuple[str, int, int]], source: type[DataSource] = PagedExpenseSource, **options: str
 ) -> DataFrame:
@@ -200,7 +140,23 @@ def fetch_expense_pages(
     return (
         spark.read.format(source.name())
         .option("loads", json.dumps([[o, int(a), int(m)] for o, a, m in loads]))
-        .option("emit", "attempts")
         .options(**options)
         .load()
     )
+
+
+def read_expense_api(
+    spark: SparkSession, loads: list[tuple[str, int, int]], source: type[DataSource] = PagedExpenseSource, **options: str
+) -> tuple[DataFrame, DataFrame]:
+    """(items of every fully read load, failed loads with the offset where paging failed).
+
+    The requests are made once and stored; both results are read from there.
+    """
+    run = new_run_dir(spark, "expense-api")
+    attempts = stage(spark, fetch_expense_pages(spark, loads, source, **options), run, "requests")
+    pages = stage(spark, successful_pages(attempts), run, "pages")
+    read = walk(pages)
+    status = load_status(attempts, read)
+    failed = status.where("NOT complete").select(*LOAD_KEY, F.col("missing_offset").alias("failed_offset"))
+    items = flatten(read).select(*LOAD_KEY, "page_offset", "item_index", "item")
+    return items.join(failed, LOAD_KEY, "left_anti"), failed

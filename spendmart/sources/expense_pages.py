@@ -17,9 +17,19 @@ from spendmart.contracts import EXPENSE_NAMES, LOAD_KEY
 from spendmart.functions.text import blank_as_null
 
 
-# One flat JSON object (values are strings, numbers, booleans, null or flat arrays):
-# braces inside strings are skipped, possessive quantifiers keep the match linear.
-_FLAT_OBJECT = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTING = 16
+
+
+def _container(depth: int) -> str:
+    """A pattern for a JSON object or array; possessive quantifiers keep the match linear."""
+    inner = "|" + _container(depth - 1) if depth else ""
+    return r'[\[{](?:[^\[\]{}"]++|' + _STRING + inner + r")*+[\]}]"
+
+
+_VALUE = f'(?s){_container(_NESTING)}|{_STRING}|[^\\s,\\[\\]{{}}"]++'
+#: What an object holds before its next nested value, then that value.
+_NESTED = rf'(?s)\G(\{{?+(?:[^\[{{"]++|{_STRING})*+){_container(_NESTING)}'
 
 
 def successful_pages(pages: DataFrame) -> DataFrame:
@@ -120,43 +130,33 @@ def flatten(read: DataFrame) -> DataFrame:
 
     Values bind by exact key name; a missing key or JSON null gives NULL, extra keys
     are ignored, strings of only white space become NULL and numbers keep their
-    exact JSON text (taken from the raw item, since parsed numbers lose trailing
-    zeros).  ``_va_custo_kind`` is ``NUMBER`` when the amount was a JSON number.
+    exact JSON text (taken from the raw item without its nested values, since parsed
+    numbers lose trailing zeros).  ``_va_custo_kind`` is ``NUMBER`` when the amount was a JSON number.
     """
-    parsed = read.select(
+    after = F.regexp_extract("body", r'(?s)"items"\s*:\s*\[(.*)', 1)
+    texts = F.slice(F.regexp_extract_all(after, F.lit(_VALUE), 0), F.lit(1), F.size("items"))
+    items = read.select(
         *LOAD_KEY,
         "page_offset",
-        F.col("items").alias("_items"),
-        F.regexp_extract_all(
-            F.regexp_extract("body", r'(?s)"items"\s*:\s*\[(.*)\]', 1), F.lit(_FLAT_OBJECT), 0
-        ).alias("_raw"),
-    )
-    # Raw texts line up with parsed items only when every item is a flat object.
-    parsed = parsed.withColumn(
-        "_raw",
-        F.when(F.size("_raw") == F.size("_items"), F.col("_raw")).otherwise(
-            F.array_repeat(F.lit(None).cast("string"), F.size("_items"))
-        ),
-    )
-    items = parsed.select(
+        F.posexplode(F.arrays_zip(F.col("items").alias("v"), texts.alias("r"))).alias("item_index", "_z"),
+    ).select(
         *LOAD_KEY,
         "page_offset",
-        F.posexplode(F.arrays_zip(F.col("_items").alias("v"), F.col("_raw").alias("r"))).alias("item_index", "_z"),
-    ).select(*LOAD_KEY, "page_offset", "item_index", F.col("_z.v").alias("_item"), F.col("_z.r").alias("_raw"))
+        "item_index",
+        F.col("_z.v").alias("_item"),
+        F.col("_z.r").alias("_raw"),
+        F.regexp_replace("_z.r", _NESTED, "$1null").alias("_own"),
+    )
     values = [
-        F.coalesce(_number_text(F.col("_raw"), c), blank_as_null(F.try_variant_get("_item", f"$['{c}']", "string"))).alias(c)
+        F.coalesce(_number_text(F.col("_own"), c), blank_as_null(F.try_variant_get("_item", f"$['{c}']", "string"))).alias(c)
         for c in EXPENSE_NAMES
     ]
-    amount_kind = F.when(
-        _number_text(F.col("_raw"), "va_custo").isNotNull()
-        | (F.col("_raw").isNull() & (F.schema_of_variant(F.try_variant_get("_item", "$['va_custo']", "variant")) != "STRING")),
-        F.lit("NUMBER"),
-    ).otherwise(F.lit("STRING"))
+    amount_kind = F.when(_number_text(F.col("_own"), "va_custo").isNotNull(), F.lit("NUMBER")).otherwise(F.lit("STRING"))
     return items.select(
         *LOAD_KEY,
         "page_offset",
         F.col("item_index").cast("int").alias("item_index"),
-        F.coalesce(F.col("_raw"), F.to_json("_item")).alias("item"),
+        F.col("_raw").alias("item"),
         *values,
         amount_kind.alias("_va_custo_kind"),
     )
