@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import sentencepiece
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame
 CACHED_PARTS = 800_000
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-BY_LETTERS = re.compile(f"{SPACE}*[^\\W\\d_]+|{SPACE}*(?:[^\\w{SPACE}]|[\\d_])+|{SPACE}+|.", re.DOTALL)
 BY_SPACE = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 Edge = tuple[int, float, object]
@@ -69,10 +69,22 @@ class PieceLattice(dict):
         self.pieces = {pieces.id_to_piece(i): (i, float(scores[i])) for i in every if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))}
         self.unknown = (pieces.unk_id(), float(scores.min()) - UNKNOWN_PENALTY)
         self.longest = max(map(len, self.pieces))
-        self.begun = {p[:k]: None for p in self.pieces for k in range(1, len(p))} | self.pieces
+        self.single = {p for p in self.pieces if len(p) == 1}
+        self.matcher = ahocorasick.Automaton()
+        for p, (i, score) in self.pieces.items():
+            self.matcher.add_word(p, (len(p), score, i.to_bytes(4, "little")))
+        self.matcher.make_automaton()
+        self.chosen: dict[str, list[tuple[float, bytes]]] = {}
         self.text_of = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
-        mixes = re.compile(r"[^\W\d_]").search, re.compile(f"[^\\w{SPACE}]|[\\d_]").search
-        self.cut = BY_SPACE if any(mixes[0](p) and mixes[1](p) for p in self.pieces) else BY_LETTERS
+        self.cut = self.cutter()
+
+    def cutter(self) -> re.Pattern:
+        """Cuts a text between letters and marks if no piece holds both, else at white space only."""
+        signs = re.escape("".join(sorted({c for p in self.pieces for c in p if c.isalnum() and not c.isalpha()})))  # such as superscripts
+        letter, mark = f"[^\\W\\d_{signs}]", f"(?:[^\\w{SPACE}]|[\\d_{signs}])"
+        if any(re.search(letter, p) and re.search(mark, p) for p in self.pieces):
+            return BY_SPACE
+        return re.compile(f"{SPACE}*{letter}+|{SPACE}*{mark}+|{SPACE}+")
 
     def edges(self, part: str) -> list[list[Edge]]:
         out = []
@@ -86,28 +98,27 @@ class PieceLattice(dict):
     def __missing__(self, part: str) -> tuple[bytes, float, float]:
         if len(self) >= CACHED_PARTS:
             self.clear()
-        size, begun = len(part), self.begun
-        best, second, back = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1), [(0, ())] * (size + 1)
-        for start in range(size):
-            so_far, next_so_far = best[start], second[start]
-            steps = [] if begun.get(part[start]) else [(start + 1, (self.unknown_ids(part[start]), self.unknown[1]))]
-            for end in range(start + 1, size + 1):
-                found = begun.get(part[start:end], False)
-                if found:
-                    steps.append((end, found))
-                elif found is False:
-                    break
-            for end, (ids, score) in steps:
-                if so_far + score > best[end]:
-                    second[end] = max(best[end], next_so_far + score)
-                    best[end], back[end] = so_far + score, (start, ids)
-                elif so_far + score > second[end]:
-                    second[end] = so_far + score
-        ids, at = [], size
-        while at:
-            at, own = back[at]
-            ids.append(own)
-        found = (b"".join([i.to_bytes(4, "little") if isinstance(i, int) else np.array(i, "<i4").tobytes() for i in reversed(ids)]), best[size], best[size] - second[size])
+        size = len(part)
+        edges = self.matcher.iter(part)
+        if not self.single.issuperset(part):
+            unknown = [(i, (1, self.unknown[1], np.array(self.unknown_ids(c), "<i4").tobytes())) for i, c in enumerate(part) if c not in self.single]
+            edges = sorted([*edges, *unknown], key=lambda e: e[0])
+        # Place -1 is the start, so a piece that ends with character i leads to place i.
+        best, second, back = [-math.inf] * size + [0.0], [-math.inf] * (size + 1), [(-1, b"")] * size
+        for end, (length, own, ids) in edges:
+            start = end - length
+            score = best[start] + own
+            if score > best[end]:
+                second[end] = max(best[end], second[start] + own)
+                best[end], back[end] = score, (start, ids)
+            elif score > second[end]:
+                second[end] = score
+        path, at = [], size - 1
+        while at >= 0:
+            at, ids = back[at]
+            path.append(ids)
+        path.reverse()
+        found = (b"".join(path), best[size - 1], best[size - 1] - second[size - 1])
         if size <= 64:
             self[part] = found
         return found
@@ -117,9 +128,16 @@ class PieceLattice(dict):
 
     def choices(self, part: str) -> list[tuple[float, bytes]]:
         """The n best segmentations of a part, from the one that the lookup has."""
-        own, score, _ = self[part]
-        every = [(s, np.array([i for ids in path for i in ids], "<i4").tobytes()) for s, path in n_best(self.edges(part), self.n)]
-        return [(score, own), *(x for x in every if x[1] != own)][: self.n]
+        found = self.chosen.get(part)
+        if found is None:
+            own, score, _ = self[part]
+            every = [(s, np.array([i for ids in path for i in ids], "<i4").tobytes()) for s, path in n_best(self.edges(part), self.n)]
+            found = [(score, own), *(x for x in every if x[1] != own)][: self.n]
+            if len(self.chosen) >= CACHED_PARTS // 8:
+                self.chosen.clear()
+            if len(part) <= 64:
+                self.chosen[part] = found
+        return found
 
     def encode(self, text: str | None) -> tuple[np.ndarray, float, list[tuple[float, list]]]:
         """Ids of the best segmentation, its score, and the next best ones as changes to it.
@@ -129,12 +147,12 @@ class PieceLattice(dict):
         if not text:
             return np.zeros(0, "i4"), 0.0, []
         parts = self.cut.findall(SPACE + text.replace(" ", SPACE))
-        found = [self[p] for p in parts]
-        ids = np.frombuffer(b"".join([f[0] for f in found]), "<i4")
-        total = math.fsum([f[1] for f in found])
-        second = np.array([f[2] for f in found])
+        found = list(map(self.__getitem__, parts))
+        own_ids, scores, second = zip(*found, strict=True)
+        ids = np.frombuffer(b"".join(own_ids), "<i4")
+        total = math.fsum(scores)
         at = np.sort(np.argsort(second, kind="stable")[: self.n - 1])
-        ends = np.cumsum([len(f[0]) // 4 for f in found]) if len(at) else []
+        ends = np.cumsum(list(map(len, own_ids))) // 4
         lattice = [[(k, score - found[i][1], (i, own)) for score, own in self.choices(parts[i])] for k, i in enumerate(at)]
         others = []
         for loss, path in n_best(lattice, self.n)[1:]:
