@@ -245,30 +245,28 @@ def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     docs = docs.select("doc_id", "text")
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(t, n) for t in batch["text"]]
-            keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "set_key": keys})
-
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at : at + 200]
                 sets = [shingle_set(t, n) for t in part["text"]]
-                own = [signatures(s, least) if len(s) else np.zeros(0, "i8") for s in sets]
-                yield pd.DataFrame({"node": np.repeat(part["doc_id"].to_numpy("i8"), [len(x) for x in own]), "signature": np.concatenate(own)})
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"],
+                    "n_shingles": [len(s) for s in sets],
+                    "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+                    "signatures": [signatures(s, least) if len(s) else None for s in sets],
+                })
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch[["node"]].assign(shingles=[shingle_set(t, n).tobytes() for t in batch["text"]])
 
-    sets = stage(spark, docs.mapInPandas(summarize, "doc_id long, n_shingles long, set_key binary"), run, "sets")
+    sets = stage(spark, docs.mapInPandas(summarize, "doc_id long, n_shingles long, set_key binary, signatures array<long>"), run, "sets")
     equal = sets.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     # Large groups of equal sets are represented by their first document: at most 1 / HOT_SHARE of them.
     hot = equal.where(F.col("copies") > max(20, HOT_SHARE * sets.count())).select("set_key", "first")
     spared = sets.join(F.broadcast(hot), "set_key").where("doc_id <> first").select("doc_id")
 
-    signed = docs.where("doc_id IS NOT NULL").join(spared, "doc_id", "left_anti").mapInPandas(sign, "node long, signature long")
+    signed = sets.where("doc_id IS NOT NULL").join(spared, "doc_id", "left_anti").select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
     # Sets with a signature in common are in the group of the first of them, and so is that one itself.
     sharing = Window.partitionBy("signature").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
     led = signed.withColumn("first", F.first("node").over(sharing)).where("node <> first").select("node", "first").distinct()
