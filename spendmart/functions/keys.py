@@ -16,10 +16,6 @@ def as_text(col: Column | str) -> Column:
     return c.cast("string")
 
 
-def concat_strict(*parts: Column | str) -> Column:
-    """Join texts with no separator; any NULL part makes the result NULL."""
-    return F.concat(*[as_text(p) for p in parts])
-
 
 def surrogate_key(*parts: Column | str, sep: str | None = None) -> Column:
     """SHA-256 hex of the parts joined with ``sep`` (none by default); NULL if a part is NULL.

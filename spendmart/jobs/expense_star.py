@@ -60,6 +60,14 @@ def dim_cost_centers_relationship(spark: SparkSession, tables_dir: str) -> DataF
     return E.dim_cost_centers_relationship(_raw(spark, tables_dir))
 
 
+def expense_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.expense_settlement(_raw(spark, tables_dir))
+
+
+def cost_center_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.cost_center_history(_raw(spark, tables_dir))
+
+
 def dim_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.dim_expenses(_raw(spark, tables_dir))
 
@@ -205,3 +213,27 @@ FROM (SELECT co_siorg_n04 AS top_unit, an_referencia AS reference_year, me_refer
     CAST(sum(va_custo) AS DECIMAL(26,2)) AS month_spend
   FROM public_expenses WHERE va_custo > 0 GROUP BY ALL)
 """
+
+EXPENSE_SETTLEMENT_SQL = """
+SELECT reference_year, reference_month, lag_months, amount,
+  CAST(sum(amount) OVER so_far AS DECIMAL(26,2)) AS cumulative_amount,
+  CAST(sum(amount) OVER so_far AS DOUBLE) / nullif(CAST(sum(amount) OVER (PARTITION BY reference_year, reference_month) AS DOUBLE), 0) AS settled_share
+FROM (SELECT an_referencia AS reference_year, me_referencia AS reference_month,
+    CAST(12 * an_emissao + me_emissao - 12 * an_referencia - me_referencia AS INT) AS lag_months,
+    CAST(sum(coalesce(va_custo, 0)) AS DECIMAL(26,2)) AS amount
+  FROM public_expenses GROUP BY ALL)
+WINDOW so_far AS (PARTITION BY reference_year, reference_month ORDER BY lag_months NULLS LAST ROWS UNBOUNDED PRECEDING)
+"""
+
+COST_CENTER_HISTORY_SQL = """
+WITH pairs AS (
+  SELECT co_siorg_n05 AS unit, co_siorg_n04 AS parent, make_date(an_referencia, me_referencia, 1) AS m FROM public_expenses
+  UNION ALL SELECT co_siorg_n06, co_siorg_n05, make_date(an_referencia, me_referencia, 1) FROM public_expenses
+  UNION ALL SELECT co_siorg_n07, co_siorg_n06, make_date(an_referencia, me_referencia, 1) FROM public_expenses),
+counted AS (SELECT unit, parent, m, count(*) AS n FROM pairs WHERE unit <> '-9' AND parent <> '-9' GROUP BY ALL),
+months AS (SELECT * FROM counted QUALIFY row_number() OVER (PARTITION BY unit, m ORDER BY n DESC, parent) = 1),
+moves AS (SELECT * FROM months QUALIFY parent IS DISTINCT FROM lag(parent) OVER (PARTITION BY unit ORDER BY m))
+SELECT unit AS cost_center, parent AS parent_cost_center, m AS valid_from,
+  lead(m) OVER (PARTITION BY unit ORDER BY m) - 1 AS valid_to
+FROM moves
+"""

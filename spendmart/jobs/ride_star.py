@@ -206,13 +206,21 @@ FROM ({DIM_RIDES_SQL}) r LEFT JOIN ({DIM_REQUESTS_SQL}) q ON r.request_id = q.id
 """
 
 
+KILOMETERS_SQL = "CAST(sum(distance) * 100 AS HUGEINT)"
+
+
 def _fact_sql(requests_sql: str, per_km: str) -> str:
-    return f"""
-WITH j AS (
+    return daily_sql(f"""
   SELECT CAST(r.started_at AS DATE) AS date, q.id AS req_id, r.id AS ride_id, r.cost, r.distance,
     date_diff('minute', r.started_at, r.ended_at) AS ride_min,
     date_diff('minute', q.requested_at, q.approved_at) AS sla_min
-  FROM ({DIM_RIDES_SQL}) r LEFT JOIN ({requests_sql}) q ON r.request_id = q.id)
+  FROM ({DIM_RIDES_SQL}) r LEFT JOIN ({requests_sql}) q ON r.request_id = q.id""", per_km)
+
+
+def daily_sql(rides_sql: str, per_km: str = KILOMETERS_SQL) -> str:
+    """The daily fact over rides (date, req_id, ride_id, cost, distance, ride_min, sla_min)."""
+    return f"""
+WITH j AS ({rides_sql})
 SELECT date,
   count(DISTINCT req_id) AS ride_requests_count,
   count(DISTINCT ride_id) AS rides_count,
@@ -227,7 +235,7 @@ FROM j GROUP BY date
 
 
 FACT_DAILY_RIDES_SQL = _fact_sql(DIM_REQUESTS_SQL, "count(DISTINCT ride_id) * 100")
-FACT_DAILY_RIDES_CORRECTED_SQL = _fact_sql(DIM_REQUESTS_CORRECTED_SQL, "CAST(sum(distance) * 100 AS HUGEINT)")
+FACT_DAILY_RIDES_CORRECTED_SQL = _fact_sql(DIM_REQUESTS_CORRECTED_SQL, KILOMETERS_SQL)
 
 MONTHLY_AGENCY_RIDES_SQL = """
 SELECT agency, year, month, rides, total_cost, total_distance,

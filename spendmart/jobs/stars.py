@@ -59,6 +59,11 @@ def build_ride_star_corrected(spark: SparkSession, tables_dir: str) -> DataFrame
     return PL.build_ride_star(spark, raw, root, corrected=True, raise_on_failure=False)
 
 
+def publish_ride_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily ride fact, read back from a published star with one row per ride and request."""
+    return PL.publish_ride_star(spark, read_input(spark, tables_dir, "taxi_rides"), new_run_dir(spark, "publish_ride_star"))
+
+
 def build_expense_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "build_expense_star")
     raw = read_input(spark, tables_dir, "public_expenses")
@@ -208,3 +213,13 @@ BUILD_EXPENSE_STAR_CORRECTED_SQL = " UNION ALL ".join(
 )
 
 REPLACE_TABLE_SQL = _RS.DIM_DATES_SQL
+
+_NEWEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in ["ateste_setorial_data", *RIDE_NAMES])
+
+PUBLISH_RIDE_STAR_SQL = _RS.daily_sql(f"""
+  SELECT CAST(data_inicio AS DATE) AS date, CAST({{'at': data_abertura, 'by': nome_orgao}} AS VARCHAR) AS req_id,
+    row_number() OVER () AS ride_id, valor_corrida AS cost, km_total AS distance,
+    date_diff('minute', data_inicio, data_final) AS ride_min, date_diff('minute', data_abertura, data_despacho) AS sla_min
+  FROM (
+    SELECT * FROM (SELECT DISTINCT * FROM taxi_rides WHERE km_total > 0)
+    QUALIFY qru_corrida IS NULL OR row_number() OVER (PARTITION BY base_origem, qru_corrida ORDER BY {_NEWEST_FIRST}) = 1)""")

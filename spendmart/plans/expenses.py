@@ -175,3 +175,46 @@ def monthly_top_unit_spend(raw: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     return monthly.withColumn("year_to_date_spend", F.sum("month_spend").over(w).cast("decimal(26,2)"))
+
+
+def expense_settlement(raw: DataFrame) -> DataFrame:
+    """How much of each reference month's spend was issued after how many months.
+
+    Every row counts, reversals with their sign.  ``lag_months`` is NULL where the issue
+    month is unknown, and comes last in the running total.  The windows run over one row
+    per reference month and lag.
+    """
+    month = ["reference_year", "reference_month"]
+    lag = (F.col("an_emissao") - F.col("an_referencia")) * 12 + F.col("me_emissao") - F.col("me_referencia")
+    lags = raw.groupBy(F.col("an_referencia").alias(month[0]), F.col("me_referencia").alias(month[1]), lag.cast("int").alias("lag_months")).agg(
+        F.coalesce(F.sum("va_custo"), F.lit(0)).cast("decimal(26,2)").alias("amount")
+    )
+    so_far = Window.partitionBy(*month).orderBy(F.asc_nulls_last("lag_months")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("amount").over(Window.partitionBy(*month)).cast("double")
+    return lags.withColumn("cumulative_amount", F.sum("amount").over(so_far).cast("decimal(26,2)")).withColumn(
+        "settled_share", F.try_divide(F.col("cumulative_amount").cast("double"), total)
+    )
+
+
+def cost_center_history(raw: DataFrame) -> DataFrame:
+    """Which unit each cost centre belonged to, and from when to when.
+
+    A month's parent is the one on most of its rows (ties: the smaller code).  Rows that
+    skip a level don't tell the parent of the unit below the gap.  The windows run over one
+    row per unit and month.
+    """
+    pairs = F.array(*[
+        F.when(H.unless_sentinel(unit).isNotNull() & H.unless_sentinel(parent).isNotNull(), F.struct(F.col(unit).alias("unit"), F.col(parent).alias("parent")))
+        for parent, unit in zip(LEVEL_CODES, LEVEL_CODES[1:])
+    ])
+    months = (
+        raw.select(F.make_date("an_referencia", "me_referencia", F.lit(1)).alias("month"), F.explode(pairs).alias("pair"))
+        .where("pair IS NOT NULL")
+        .groupBy(F.col("pair.unit").alias("cost_center"), "month", F.col("pair.parent").alias("parent"))
+        .agg((-F.count("*")).alias("rank"))
+        .groupBy("cost_center", "month")
+        .agg(F.min(F.struct("rank", "parent"))["parent"].alias("parent_cost_center"))
+    )
+    by_month = Window.partitionBy("cost_center").orderBy("month")
+    moves = months.withColumn("before", F.lag("parent_cost_center").over(by_month)).where("NOT parent_cost_center <=> before")
+    return moves.select("cost_center", "parent_cost_center", F.col("month").alias("valid_from"), F.date_sub(F.lead("month").over(by_month), 1).alias("valid_to"))

@@ -272,6 +272,17 @@ def build_ride_star(spark: SparkSession, raw: DataFrame, root: str, corrected: b
     return _gated_build(spark, raw, "taxi_rides", dims, fact_name, fact, path, raise_on_failure)
 
 
+def publish_ride_star(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Build a ride star whose ids are unique on any rides, publish it and read its daily fact back.
+
+    Raises ``QualityCheckError``, and publishes nothing, when a gate fails: an empty raw table.
+    """
+    raw, path = raw.select(*RIDE_NAMES), f"{root}/ride_star_latest"
+    dims = {"dim_requests": R.distinct_requests(raw), "dim_rides": R.latest_rides(raw), "dim_dates": R.dim_dates(raw, corrected=True)}
+    _gated_build(spark, raw, "taxi_rides", dims, "fact_daily_rides", lambda s: R.fact_latest_rides(s["dim_rides"]), path, raise_on_failure=True)
+    return TB.read_table(spark, path, "fact_daily_rides")
+
+
 def build_expense_star(spark: SparkSession, raw: DataFrame, root: str, corrected: bool = False, raise_on_failure: bool = True) -> DataFrame:
     """The same gated build for the expense star (cost centres, paths, expenses, monthly fact)."""
     raw = raw.select(*EXPENSE_NAMES)

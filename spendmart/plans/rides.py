@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.contracts import RIDE_TIMES
+from spendmart.contracts import RIDE_NAMES, RIDE_TIMES
 from spendmart.functions.keys import null_safe_key, surrogate_key
 from spendmart.functions.numeric import avg_trunc_decimal, avg_trunc_long, ratio_trunc
 from spendmart.functions.time import day_of_week, minutes_between, weekend_flag
@@ -214,3 +214,36 @@ def monthly_agency_rides(raw: DataFrame) -> DataFrame:
         F.sum("km_total").cast("decimal(26,2)").alias("total_distance"),
     )
     return out.withColumn("cost_per_kilometer", ratio_trunc(F.col("total_cost"), F.col("total_distance")))
+
+
+def latest_rides(raw: DataFrame) -> DataFrame:
+    """One row per ride that covered a distance: its greatest version, by confirmation time first.
+
+    Rides go by base and number; without a number, each distinct row is a ride.  Each has its
+    request's id and times, so the daily fact needs no join.
+    """
+    rides = positive(raw, "km_total").select(*RIDE_NAMES)
+    version = F.max(F.struct(F.col("ateste_setorial_data").alias("confirmed"), F.struct(*RIDE_NAMES).alias("row")))
+    numbered = rides.where("qru_corrida IS NOT NULL").groupBy("base_origem", "qru_corrida").agg(version["row"].alias("row")).select("row.*")
+    others = rides.where("qru_corrida IS NULL").distinct()
+    return numbered.withColumn("id", null_safe_key("base_origem", "qru_corrida")).union(others.withColumn("id", null_safe_key(*RIDE_NAMES))).select(
+        "id",
+        null_safe_key("data_abertura", "nome_orgao").alias("request_id"),
+        F.col("data_abertura").alias("requested_at"),
+        F.col("data_despacho").alias("approved_at"),
+        F.col("data_inicio").alias("started_at"),
+        F.col("data_final").alias("ended_at"),
+        F.col("km_total").alias("distance"),
+        F.col("valor_corrida").alias("cost"),
+    )
+
+
+def distinct_requests(raw: DataFrame) -> DataFrame:
+    """One row per request: the time it was made and the agency that made it, NULLs equal."""
+    requests = raw.select(F.col("data_abertura").alias("requested_at"), F.col("nome_orgao").alias("requested_by")).distinct()
+    return requests.select(null_safe_key("requested_at", "requested_by").alias("id"), "requested_at", "requested_by")
+
+
+def fact_latest_rides(rides: DataFrame) -> DataFrame:
+    """Daily fact over ``latest_rides``."""
+    return _daily(rides.withColumnsRenamed({"id": "ride_id", "request_id": "_req_id"}), per_km=True)

@@ -21,6 +21,8 @@ CASES = [
     ("expense_key_conflicts", J.EXPENSE_KEY_CONFLICTS_SQL),
     ("leaves_with_many_paths", J.LEAVES_WITH_MANY_PATHS_SQL),
     ("monthly_top_unit_spend", J.MONTHLY_TOP_UNIT_SPEND_SQL),
+    ("expense_settlement", J.EXPENSE_SETTLEMENT_SQL),
+    ("cost_center_history", J.COST_CENTER_HISTORY_SQL),
 ]
 
 

@@ -199,3 +199,21 @@ def test_empty_raw_table_fails_naming_it(spark, hand_rides):
     with pytest.raises(QualityCheckError, match="taxi_rides"):
         PL.build_ride_star(spark, hand_rides.limit(0), root)
     assert not TB.table_exists(spark, f"{root}/ride_star")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_published_ride_star_matches_reference_sql(spark, scale):
+    from tests.compare import assert_same
+    from tests.conftest import data_dir
+
+    assert_same(stars.publish_ride_star(spark, data_dir(scale)), data_dir(scale), stars.PUBLISH_RIDE_STAR_SQL)
+
+
+def test_published_ride_star_needs_rides(spark, hand_rides):
+    root = new_run_dir(spark, "test")
+    with pytest.raises(QualityCheckError, match="taxi_rides"):
+        PL.publish_ride_star(spark, hand_rides.limit(0), root)
+    assert not TB.table_exists(spark, f"{root}/ride_star_latest")
+    PL.publish_ride_star(spark, hand_rides, root)
+    rides = TB.read_table(spark, f"{root}/ride_star_latest", "dim_rides")
+    assert rides.count() == TB.read_table(spark, f"{root}/ride_star_latest", "fact_daily_rides").agg(F.sum("rides_count")).first()[0]
