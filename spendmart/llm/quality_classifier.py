@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 #: At most so many texts of either kind are fitted on, picked by a hash of their ids.
 FIT_TEXTS = 15_000
 STEPS, RATE, DECAY = 600, 0.05, 1e-3
+#: Chance that the class prior's confidence bound is wrong.
+PRIOR_RISK = 0.1
 
 CLASSES = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "#*$%&|<>{}[]\\^~=_+@", "!?", ".,;:", "\n")
 
@@ -91,9 +93,14 @@ def _descend(p: np.ndarray, u: np.ndarray, prior: float) -> np.ndarray:
 
 
 def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The least ratio of unlabelled to good texts above any score that a tenth of the good ones reach."""
+    """The ratio of unlabelled to good texts above the score where its upper confidence bound is least.
+
+    Without the bound, chance in small samples would pull the least ratio, and all scores, down.
+    """
     cuts = np.quantile(good, np.linspace(0, 0.9, 19))
-    return float(np.clip(min((unlabelled >= c).mean() / max((good >= c).mean(), 1e-9) for c in cuts), 0.05, 0.98))
+    p, u = (np.array([(x >= c).mean() for c in cuts]) for x in (good, unlabelled))
+    slack = sum(np.sqrt(np.log(4 / PRIOR_RISK) / 2 / len(x)) for x in (good, unlabelled))
+    return float(np.clip((u / p)[np.argmin((u + slack) / p)], 0.05, 0.98))
 
 
 def fit_features(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
