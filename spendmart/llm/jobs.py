@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import spendmart
+from spendmart.llm import byte_pairs as BP
+from spendmart.llm import lexical_search as LS
 from spendmart.llm import line_dedup as LD
 from spendmart.llm import mixing as MX
 from spendmart.llm import near_vectors as NV
@@ -18,6 +20,7 @@ from spendmart.llm import sentence_pieces as SP
 from spendmart.llm import shingle_join as SJ
 from spendmart.llm import token_counts as TC
 from spendmart.llm import token_files as TF
+from spendmart.llm import whitening as WH
 from spendmart.session import new_run_dir, read_input, ship_package
 
 
@@ -90,3 +93,21 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = PD.find_personal_data(read_input(spark, tables_dir, "documents").select("doc_id", "text"))
     counts = [PD.count_kind(kind).alias(f"n_{kind}") for kind in PD.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(PD.spelled("base"), 256).alias("base_sha256"), PD.spelled("spans").alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return WH.whiten_vectors(read_corpus(spark, tables_dir, "embeddings"), most=8)
+
+
+def byte_pair_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = BP.decode_ids(BP.encode_texts(read_corpus(spark, tables_dir), ranks), ranks)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return LS.search_documents(read_corpus(spark, tables_dir), read_input(spark, tables_dir, "benchmark").select("item_id", "text"), most=10)
