@@ -1,22 +1,23 @@
 """Finding all documents whose word n-gram sets have a Jaccard similarity over a threshold.
 
-1. **Signatures.**  Two sets this similar differ in few n-grams at most.  The space of n-gram
-   hashes is cut into more segments than that, so one segment at least holds the same
-   n-grams in both.  The hash of each segment's content is a signature, and documents that
-   share one are candidates.  A passage or phrase that many documents share fills no whole
-   segment, so it makes no candidates.
+1. **Signatures.**  The least of a set's n-grams under a random order is the same in two sets with a
+   chance equal to their similarity.  BAND_ROWS of these together are a signature, and documents
+   that share one are candidates.  A set has so many signatures that a pair right at the
+   threshold shares none with a chance of MISS, and one above it far less often.
 2. **Prefix-tree join.**  Candidates meet in groups, in blocks of bounded size.  Their sets, in one global order of n-grams, are stored in a trie.  Each set walks it,
    sharing the overlap counted so far between all sets below a node, and leaves out the
    subtrees that can't reach the overlap needed with the n-grams that remain.
 3. **Components.**  Links found join documents to components.  A walk skips subtrees that are
    in its component already, so a group of near copies costs about one walk each.
 
-Every pair over the threshold ends up in one component.  N-grams are compared by 64-bit hashes.
+A pair over the threshold ends up in one component, unless it shares no signature (one in a million at
+worst) and no third document links it.  N-grams are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.llm.components import connected_components
@@ -37,7 +38,10 @@ HEAD = 32
 #: So many sets walk a tree together, fewer where they would need a table of more cells.
 WALKS = 64
 WALK_CELLS = 4_000_000
-CLASS_RATIO = 1.5
+BAND_ROWS = 8
+MISS = 1e-6
+#: Bits of the filter that tells which documents may be candidates; it is at most 512 thousand rows of 64 bits.
+FILTER_BITS = 1 << 25
 HOT_SHARE = 1e-4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,28 +91,26 @@ class Threshold:
         """The least overlap of sets of these sizes that meets it."""
         return -(-self.percent * (a + b) // (100 + self.percent))
 
-    def differences(self, size: int) -> int:
-        """The most n-grams that two similar sets of up to this size don't share."""
-        return (100 - self.percent) * 2 * size // (100 + self.percent)
+    def bands(self) -> int:
+        """So many signatures that a pair with this similarity shares none with a chance of MISS."""
+        return math.ceil(math.log(MISS) / math.log1p(-((self.percent / 100) ** BAND_ROWS)))
 
 
-def signatures(shingles: np.ndarray, least: Threshold) -> np.ndarray:
-    """Hashes of the contents of segments of the hash space.
+@lru_cache(maxsize=4)
+def orders(bands: int) -> np.ndarray:
+    """Odd factors; multiplied by each, n-gram hashes fall in a random order."""
+    return np.random.default_rng(11).integers(1 << 63, size=bands * BAND_ROWS, dtype="u8") * np.uint64(2) + np.uint64(1)
 
-    Sizes fall in classes, each CLASS_RATIO times the last, and a pair is compared by the
-    segments of its larger set's class, so a set also has those of classes where a partner may be.
-    """
-    size, out = len(shingles), []
-    at = int(np.log(size) / np.log(CLASS_RATIO) + 1e-9)
-    while CLASS_RATIO**at <= size * 100 / least.percent + 1e-6:
-        need = least.differences(int(CLASS_RATIO ** (at + 1)) + 1) + 1
-        segments = need + max(6, need // 4)  # some stay empty
-        segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-        starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-        content = np.add.reduceat(mixed(shingles), starts)
-        out.append(mixed(content + mixed(segment[starts] + np.uint64(at << 40))))
-        at += 1
-    return np.concatenate(out).view("i8")
+
+def signatures(shingles: np.ndarray, bands: int) -> np.ndarray:
+    """Hashes of BAND_ROWS least n-grams each, every one under an order of its own."""
+    least = np.full(bands * BAND_ROWS, np.iinfo("u8").max, "u8")
+    for at in range(0, len(shingles), 1024):
+        least = np.minimum(least, (shingles[at : at + 1024, None] * orders(bands)).min(0))
+    out = np.arange(bands, dtype="u8")
+    for row in least.reshape(BAND_ROWS, bands):
+        out = mixed(out * MIX + row)
+    return out.view("i8")
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -192,7 +194,7 @@ def links_within(sets: DataFrame, keys: list[str], least: Threshold) -> DataFram
     """Join the rows (node, shingles) that agree in ``keys``."""
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node")
+        rows = rows.drop_duplicates()  # a document may be in a block both by itself and as an anchor
         found = linked(rows["node"].to_numpy(), [np.frombuffer(s, "u8") for s in rows["shingles"]], least)
         return pd.DataFrame(found, columns=["a", "b"], dtype="i8")
 
@@ -233,16 +235,24 @@ def join_candidates(led: DataFrame, sets: DataFrame, least: Threshold) -> DataFr
     return links.union(links_within(meet.join(sets, "node"), ["first", "block", "among"], least))
 
 
+def likely_in(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``rows`` whose node is among ``nodes``, and a few others, found without shuffling them."""
+    bit = F.expr(f"pmod(xxhash64(node), {FILTER_BITS})")
+    marked = nodes.groupBy((bit / 64).cast("int").alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(pmod(xxhash64(node), 64) AS INT))")).alias("_bits"))
+    here = rows.withColumn("_at", bit).withColumn("_word", (F.col("_at") / 64).cast("int"))
+    return here.join(F.broadcast(marked), "_word").where("shiftrightunsigned(_bits, CAST(_at % 64 AS INT)) & 1 = 1").drop("_at", "_word", "_bits")
+
+
 def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``docs`` (doc_id, text) -> doc_id, n_shingles, component_id, one row for each row.
 
     Documents are linked when 100 * overlap >= ``percent`` * union of their sets of word
     ``n``-grams.  component_id is the smallest doc_id reachable by links.  Without words a
     document is linked with nothing; rows without a doc_id have no component.  Rows that
-    share a doc_id are one document.
+    share a doc_id are one document, similar to what any of them is similar to.
     """
     spark, run, least = docs.sparkSession, new_run_dir(docs.sparkSession, "shingle-join"), Threshold(percent)
-    docs = docs.select("doc_id", "text")
+    docs, bands = docs.select("doc_id", "text"), least.bands()
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -253,7 +263,7 @@ def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     "doc_id": part["doc_id"],
                     "n_shingles": [len(s) for s in sets],
                     "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                    "signatures": [signatures(s, least) if len(s) else None for s in sets],
+                    "signatures": [signatures(s, bands) if len(s) else None for s in sets],
                 })
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -268,10 +278,9 @@ def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     signed = sets.where("doc_id IS NOT NULL").join(spared, "doc_id", "left_anti").select(F.col("doc_id").alias("node"), F.explode("signatures").alias("signature"))
     # Sets with a signature in common are in the group of the first of them, and so is that one itself.
-    sharing = Window.partitionBy("signature").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
-    led = signed.withColumn("first", F.first("node").over(sharing)).where("node <> first").select("node", "first").distinct()
-    led = stage(spark, led.union(led.select("first", "first").distinct()), run, "led")
-    candidates = docs.join(led.select(F.col("node").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "node")
+    shared = signed.groupBy("signature").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
+    led = stage(spark, signed.join(shared, "signature").select("node", "first").distinct(), run, "led")
+    candidates = likely_in(docs.where("doc_id IS NOT NULL").withColumnRenamed("doc_id", "node"), led)
     shingles = stage(spark, candidates.select("node", "text").mapInPandas(shingle, "node long, shingles binary"), run, "shingles")
     links = join_candidates(led, shingles, least)
 

@@ -62,7 +62,7 @@ def test_signatures_meet_for_all_similar_sets():
             lost = rng.integers(0, size - least.overlap(size, size) + 1)
             b = np.unique(np.r_[rng.permutation(a)[lost:], rng.integers(0, 2**63, lost, "u8")])
             if least.met(len(np.intersect1d(a, b)), len(a), len(b)):
-                assert set(SJ.signatures(a, least)) & set(SJ.signatures(b, least))
+                assert set(SJ.signatures(a, least.bands())) & set(SJ.signatures(b, least.bands()))
 
 
 def test_odd_rows(spark):
