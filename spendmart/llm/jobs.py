@@ -55,7 +55,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources by weight takes."""
-    return MX.words_taken(read_corpus(spark, tables_dir).select("doc_id", "source", "text")).select("doc_id", "size", "source_size", "target", "taken")
+    return MX.words_taken(read_corpus(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str, least: float = 0.3) -> DataFrame:

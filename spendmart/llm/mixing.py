@@ -18,10 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendmart.session import new_run_dir, stage
+
 BLOCK_WORDS = 256
 SHARD_SLOTS = 16_384
 GROUP_ROWS = 1_000
 WORD = r"[^\x20\x09-\x0D]+"
+ROW = "_mix_row"
 
 
 def share_out(sizes: Sequence[float], weights: Sequence[float], total: float, most: float) -> list[float]:
@@ -62,14 +65,19 @@ def deal_slots(quotas: Sequence[int], seed: int, shard_slots: int = SHARD_SLOTS)
         left, shard = left - drawn, shard + 1
 
 
-def place_documents(docs: DataFrame, weights: Sequence[float], share: float, most: float) -> tuple[DataFrame, DataFrame]:
-    """Documents with their place in their source (``size`` words from word ``begins`` on), and the sources' slots.
+def sized(docs: DataFrame) -> DataFrame:
+    """All that placing a document takes, without its text: ROW, doc_id, source, size and a hash of the text."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.select(ROW, "doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_hash"))
+
+
+def place_documents(rows: DataFrame, weights: Sequence[float], share: float, most: float) -> tuple[DataFrame, DataFrame]:
+    """``rows`` as ``sized`` gives them with their place in their source (``size`` words from word ``begins`` on), and the sources' slots.
 
     ``weights`` repeat over the sources in the order of their names, no name last.
     """
-    spark = docs.sparkSession
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).orderBy(F.asc_nulls_last("source")).collect()  # one row per source
+    spark = rows.sparkSession
+    totals = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).orderBy(F.asc_nulls_last("source")).collect()  # one row per source
     sizes = [r["size"] for r in totals]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
     blocks = [-(-s // BLOCK_WORDS) for s in sizes]
@@ -79,16 +87,11 @@ def place_documents(docs: DataFrame, weights: Sequence[float], share: float, mos
         "source_no int, _source string, source_size long, target double",
     )
     groups = max(1, sum(r["n"] for r in totals) // GROUP_ROWS)
-    grouped = sized.join(sources, sized["source"].eqNullSafe(sources["_source"])).drop("_source").withColumn("_group", F.expr(f"pmod(xxhash64(doc_id), {groups})"))
-    so_far = Window.partitionBy("source_no").orderBy("_group")
-    before = grouped.groupBy("source_no", "_group").agg(F.sum("size").alias("_n")).withColumn("_before", F.sum("_n").over(so_far) - F.col("_n")).drop("_n")
-    within = Window.partitionBy("source_no", "_group").orderBy("doc_id", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
-    placed = (
-        grouped.join(before, ["source_no", "_group"])
-        .withColumn("_nth", F.count("*").over(within))
-        .withColumn("begins", F.col("_before") + F.sum("size").over(within) - F.col("size"))
-        .drop("_before")
-    )
+    grouped = rows.join(sources, rows["source"].eqNullSafe(sources["_source"])).drop("_source").withColumn("group", F.expr(f"pmod(xxhash64(doc_id, text_hash), {groups})"))
+    so_far = Window.partitionBy("source_no").orderBy("group")
+    before = grouped.groupBy("source_no", "group").agg(F.sum("size").alias("n")).withColumn("before", F.sum("n").over(so_far) - F.col("n")).drop("n")
+    within = Window.partitionBy("source_no", "group").orderBy("doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
+    placed = grouped.join(before, ["source_no", "group"]).withColumn("begins", F.col("before") + F.sum("size").over(within) - F.col("size")).drop("before", "group")
 
     def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,30 +106,30 @@ def place_documents(docs: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def taken_pieces(placed: DataFrame, slots: DataFrame) -> DataFrame:
-    """The pieces of documents that the mix takes: source_no, _group, _nth, pass, shard, skip, words."""
+    """The pieces of documents that the mix takes: ROW, size, pass, shard, skip, words."""
     ends = F.col("begins") + F.col("size")
     return (
         placed.where("size > 0")
-        .select("source_no", "_group", "_nth", "begins", "size", F.explode(F.expr(f"sequence(begins DIV {BLOCK_WORDS}, (begins + size - 1) DIV {BLOCK_WORDS})")).alias("block"))
+        .select(ROW, "source_no", "begins", "size", F.explode(F.expr(f"sequence(begins DIV {BLOCK_WORDS}, (begins + size - 1) DIV {BLOCK_WORDS})")).alias("block"))
         .join(slots, ["source_no", "block"])
         .withColumn("skip", F.greatest(F.col("block") * BLOCK_WORDS - F.col("begins"), F.lit(0)))
         .withColumn("words", F.least((F.col("block") + 1) * BLOCK_WORDS, ends) - F.col("begins") - F.col("skip"))
-        .select("source_no", "_group", "_nth", "pass", "shard", "skip", "words")
+        .select(ROW, "size", "pass", "shard", "skip", "words")
     )
 
 
-ROW = ["source_no", "_group", "_nth"]
-
-
 def words_taken(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2) -> DataFrame:
-    """``docs`` with size, source_size, target (both its source's) and taken, the words of it in the mix.
+    """``docs`` (doc_id, source, text) -> doc_id, source, size, source_size, target (its source's) and taken, one row for each row.
 
-    The mix holds ``share`` times the words of all documents.  A missing text has no words,
-    and rows without a source are a source.  Equal rows are separate documents.
+    ``taken`` is how many words of the document are in the mix, which holds ``share`` times the
+    words of all documents.  A missing text has no words, and rows without a source are a
+    source.  Equal rows are separate documents.
     """
-    placed, slots = place_documents(docs, weights, share, most)
-    taken = taken_pieces(placed, slots).groupBy(*ROW).agg(F.sum("words").alias("taken"))
-    return placed.join(taken, ROW, "left").fillna(0, ["taken"]).drop(*ROW, "begins")
+    spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "mixing")
+    rows = stage(spark, sized(docs.withColumn(ROW, F.monotonically_increasing_id())), run, "sizes")
+    placed, slots = place_documents(rows, weights, share, most)
+    taken = taken_pieces(placed, slots).groupBy(ROW).agg(F.sum("words").alias("taken"))
+    return placed.join(taken, ROW, "left").fillna(0, ["taken"]).select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2) -> DataFrame:
@@ -135,19 +138,22 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     A pass that takes all of a document leaves its text as it is; else the pieces taken are
     joined in order, white space between them included.
     """
-    word = re.compile(WORD)
-    placed, slots = place_documents(docs, weights, share, most)
-    pieces = taken_pieces(placed, slots).groupBy(*ROW, "pass").agg(F.sort_array(F.collect_list(F.struct("skip", "words"))).alias("_pieces"), F.sum("words").alias("_taken"))
-    rows, columns = placed.join(pieces, ROW), docs.columns
+    word, columns = re.compile(WORD), docs.columns
+    spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "mixing")
+    docs = stage(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), run, "numbered")
+    placed, slots = place_documents(stage(spark, sized(docs), run, "sizes"), weights, share, most)
+    pieces = taken_pieces(placed, slots).groupBy(ROW, "size", "pass").agg(
+        F.sort_array(F.collect_list(F.struct("skip", "words"))).alias("_mix_pieces"), (F.sum("words") == F.col("size")).alias("_mix_whole")
+    )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = []
-            for text, pieces, whole in zip(batch["text"], batch["_pieces"], batch["_taken"] == batch["size"], strict=True):
+            for text, pieces, whole in zip(batch["text"], batch["_mix_pieces"], batch["_mix_whole"], strict=True):
                 if not whole:
                     begins = [0, *(m.start() for m in word.finditer(text))][1:] + [len(text)]
                     text = "".join(text[begins[p["skip"]] : begins[p["skip"] + p["words"]]] for p in pieces).rstrip()
                 texts.append(text)
             yield batch[columns].assign(text=texts)
 
-    return rows.select(*columns, "size", "_pieces", "_taken").mapInPandas(cut, docs.schema)
+    return docs.join(pieces.drop("size", "pass"), ROW).drop(ROW).mapInPandas(cut, docs.drop(ROW).schema)

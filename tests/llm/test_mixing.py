@@ -9,7 +9,8 @@ from spendmart.llm import mixing as MX
 
 
 def documents(spark, rows):
-    return spark.createDataFrame(rows, "doc_id long, source string, text string, size string")
+    made = spark.createDataFrame(rows, "doc_id long, source string, text string, size string")
+    return made.withColumn("target", made["size"])
 
 
 ROWS = [(i, ["a", "b", "b", "b", None][i % 5], " ".join(f"w{i}_{k}" for k in range(i % 900)) + " \n", "x") for i in range(600)]
@@ -28,7 +29,7 @@ def test_permutation_meets_every_place_once(n):
 
 
 def test_words_taken_come_near_the_targets(spark):
-    docs = documents(spark, [*ROWS, ROWS[8], (None, "a", None, None)]).drop("size")
+    docs = documents(spark, [*ROWS, ROWS[8], (None, "a", None, None)])
     got = MX.words_taken(docs).collect()
     assert len(got) == len(ROWS) + 2
     assert all(0 <= r["taken"] <= 2 * r["size"] for r in got)
@@ -40,7 +41,7 @@ def test_words_taken_come_near_the_targets(spark):
 
 
 def test_mixed_documents_hold_the_words_taken(spark):
-    docs = documents(spark, ROWS).drop("size")
+    docs = documents(spark, ROWS)
     taken = {r["doc_id"]: r["taken"] for r in MX.words_taken(docs).collect()}
     texts = {i: t for i, _, t, _ in ROWS}
     found = dict.fromkeys(taken, 0)
@@ -54,5 +55,5 @@ def test_mixed_documents_hold_the_words_taken(spark):
 
 
 def test_no_documents(spark):
-    docs = documents(spark, []).drop("size")
+    docs = documents(spark, [])
     assert MX.words_taken(docs).collect() == MX.mix_documents(docs).collect() == []
