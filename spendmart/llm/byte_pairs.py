@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_PARTS = 1_000_000
+CACHED_PARTS = 300_000
 CACHED_CHARS = 64
 BATCH_BYTES = 8 << 20
 WORD_BITS = 8
@@ -138,8 +138,8 @@ def in_pieces(batch: pd.DataFrame, column: str) -> Iterator[pd.DataFrame]:
         yield piece
 
 
-def encode_texts(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
-    """``docs`` (doc_id, text) -> doc_id, ids, one row for each row.
+def encode_texts(docs: DataFrame, ranks: str, pattern: str = PATTERN, decode: bool = False) -> DataFrame:
+    """``docs`` (doc_id, text) -> doc_id, ids, one row for each row, and with ``decode`` the bytes that the ids stand for, as ``decoded``.
 
     ``ids`` holds little-endian unsigned 32-bit integers; a missing or empty text has none.
     ``ranks`` is the path of a vocabulary file with a base64 token and its rank on each line.
@@ -149,9 +149,10 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFra
         encoder = byte_pairs(ranks, pattern)
         for batch in batches:
             for piece in in_pieces(batch, "text"):
-                yield piece[["doc_id"]].assign(ids=[encoder.encode(t) for t in piece["text"]])
+                out = piece[["doc_id"]].assign(ids=[encoder.encode(t) for t in piece["text"]])
+                yield out.assign(decoded=[encoder.decode(i) for i in out["ids"]]) if decode else out
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary" + ", decoded binary" * decode)
 
 
 def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:

@@ -102,8 +102,7 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_pair_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the bytes they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = BP.decode_ids(BP.encode_texts(read_corpus(spark, tables_dir), ranks), ranks)
+    decoded = BP.encode_texts(read_corpus(spark, tables_dir), tokenizer_file("byte_bpe_multi_50k.tiktoken"), decode=True)
     n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
     return decoded.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

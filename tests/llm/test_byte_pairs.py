@@ -31,7 +31,9 @@ def test_ids_equal_the_library(spark, library):
     mixed = ["".join(rng.choice("aabcdet  hine'é日\n") for _ in range(rng.randrange(200))) for _ in range(300)]
     rows = [(i, t, "x") for i, t in enumerate([*TEXTS, *mixed])] + [(None, "a", None), (3, "again", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    got = BP.decode_ids(BP.encode_texts(docs, PATH), PATH).collect()
+    got = BP.encode_texts(docs, PATH, decode=True).collect()
+    later = BP.decode_ids(BP.encode_texts(docs, PATH), PATH)
+    assert sorted(map(repr, later.collect())) == sorted(map(repr, got))
     expected = sorted(repr((i, library.encode_ordinary(t or ""), (t or "").encode())) for i, t, _ in rows)
     assert sorted(repr((None if r["doc_id"] is None else int(r["doc_id"]), np.frombuffer(r["ids"], "<u4").tolist(), bytes(r["decoded"]))) for r in got) == expected
 
