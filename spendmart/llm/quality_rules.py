@@ -14,7 +14,8 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from spendmart.llm.samples import sample_texts
 
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 20_000
@@ -129,8 +130,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     One row for each row.  A missing text has no words and fails, as all texts under
     MIN_WORDS words do.
     """
-    sample = docs.where(F.length("text") <= SAMPLE_CHARS).select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS)
-    ordered = order_rules([r["text"] for r in sample.collect()], rules)
+    ordered = order_rules(sample_texts(docs, SAMPLE_TEXTS, SAMPLE_CHARS), rules)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -27,8 +27,8 @@ import pyarrow.fs as pafs
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from spendmart.llm.samples import sample_texts
 from spendmart.llm.word_ids import word_ids
 from spendmart.session import new_run_dir, stage
 
@@ -36,6 +36,8 @@ MAGIC = b"TOKIDS01"
 SAMPLE_TEXTS = 1_000
 SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 64 << 10
+#: What the trainer needs at least.
+LEAST_TEXTS, LEAST_BYTES = 10, 1 << 10
 
 
 def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
@@ -43,22 +45,17 @@ def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, width: int) -> bytes:
-    """A dictionary trained on the ids of at most SAMPLE_TEXTS texts, picked by hash.
+    """A dictionary trained on the ids of about SAMPLE_TEXTS texts, picked by hash.
 
     Texts over SAMPLE_CHARS characters are passed over here: they compress well without
-    one.  Too few texts to train on give an empty dictionary.
+    one.  Of few ids, the dictionary is small; under LEAST_TEXTS texts, it is empty.
     """
-    sample = (
-        docs.where(F.length("text").between(1, SAMPLE_CHARS))
-        .select("text", F.xxhash64("text").alias("at"))
-        .orderBy("at")
-        .limit(SAMPLE_TEXTS)
-    )
     ids = word_ids(tokenizer)
-    arrays = [np.frombuffer(ids.encode(r["text"]), "<u4").astype(f"<u{width}").tobytes() for r in sample.toLocalIterator()]
-    if sum(map(len, arrays)) < 20 * DICTIONARY_BYTES:
+    arrays = [np.frombuffer(ids.encode(t), "<u4").astype(f"<u{width}").tobytes() for t in sample_texts(docs, SAMPLE_TEXTS, SAMPLE_CHARS)]
+    size = min(DICTIONARY_BYTES, sum(map(len, arrays)) // 10)
+    if len(arrays) < LEAST_TEXTS or size < LEAST_BYTES:
         return b""
-    return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
+    return zstandard.train_dictionary(size, arrays).as_bytes()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import zlib
 
@@ -48,6 +49,8 @@ def test_files_return_what_was_written(spark):
         assert (got[doc_id]["start"], got[doc_id]["n_tokens"], got[doc_id]["ids_crc32"]) == (start, len(own), zlib.crc32(own.tobytes()))
         start += len(own)
     assert len(got) == len(rows)
+    with open(glob.glob(f"{folder}/*.dict")[0], "rb") as dictionary:
+        assert len(dictionary.read()) >= TF.LEAST_BYTES
     shard = TF.Shard(folder, shards.orderBy("shard").first()["file"])
     assert shard.ids(4).tolist() == [*whole.encode("a", add_special_tokens=False).ids, 2]
 
