@@ -4,95 +4,108 @@ A load is one (organizacao, ano, mes).  For each offset the latest attempt with
 status 200 (and a readable JSON body) counts.  The walk reads offset 0, then each
 next offset = items read so far, and stops after a page whose ``hasMore`` is false
 (complete) or at an offset with no successful attempt (incomplete, with that offset
-as ``missing_offset``).  Bodies are parsed once into Spark's VARIANT type, which
-keeps JSON numbers exact.
+as ``missing_offset``).
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import spendmart
 from spendmart.contracts import EXPENSE_NAMES, LOAD_KEY
 from spendmart.functions.text import blank_as_null
+from spendmart.session import ship_package
 
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NESTING = 16
+class Number(float):
+    """A JSON number that keeps its text."""
 
+    def __new__(cls, text: str) -> Number:
+        made = super().__new__(cls, text)
+        made.text = text
+        return made
 
-def _container(depth: int) -> str:
-    """A pattern for a JSON object or array; possessive quantifiers keep the match linear."""
-    inner = "|" + _container(depth - 1) if depth else ""
-    return r'[\[{](?:[^\[\]{}"]++|' + _STRING + inner + r")*+[\]}]"
 
+_DECODER = json.JSONDecoder(parse_int=Number, parse_float=Number, strict=False)
+_SPACE = re.compile(r"[ \t\r\n]*")
 
-_VALUE = f'(?s){_container(_NESTING)}|{_STRING}|[^\\s,\\[\\]{{}}"]++'
-#: What an object holds before its next nested value, then that value.
-_NESTED = rf'(?s)\G(\{{?+(?:[^\[{{"]++|{_STRING})*+){_container(_NESTING)}'
 
+def page_items(body: str) -> list[tuple[str, object]]:
+    """The JSON text and the parsed value of each entry of ``items``, a key of the page itself and not of a value within it."""
+    skip = lambda at: _SPACE.match(body, at).end()
+    at, found = skip(body.index("{") + 1), []
+    while body[at] != "}":
+        key, at = _DECODER.raw_decode(body, at)
+        at = skip(skip(at) + 1)
+        if key == "items" and body[at] == "[":
+            found, at = [], skip(at + 1)
+            while body[at] != "]":
+                value, end = _DECODER.raw_decode(body, at)
+                found.append((body[at:end], value))
+                at = skip(end)
+                at = skip(at + 1) if body[at] == "," else at
+            at += 1
+        else:
+            _, at = _DECODER.raw_decode(body, at)
+        at = skip(at)
+        at = skip(at + 1) if body[at] == "," else at
+    return found
 
-def successful_pages(pages: DataFrame) -> DataFrame:
-    """Latest successful attempt per (load, offset): header, parsed items and raw body.
 
-    Each body is parsed once here; later steps use the parsed items (VARIANT) and
-    read exact number text from the raw body.
-    """
+def value_text(value: object) -> str | None:
+    """A value as text: strings as they are, numbers in their own spelling, anything else as JSON."""
+    if value is None or isinstance(value, str):
+        return value
+    return value.text if isinstance(value, Number) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
+def successful_pages(pages: DataFrame) -> DataFrame:
+    """Latest successful attempt per (load, offset): its header and raw body."""
     parsed = pages.where(F.col("status_code") == 200).select(
         *LOAD_KEY, "page_offset", "attempt", "fetched_at", "body", F.try_parse_json("body").alias("_v")
     )
-    parsed = parsed.select(
-        *LOAD_KEY,
-        "page_offset",
-        "attempt",
-        "fetched_at",
-        "body",
-        F.try_variant_get("_v", "$.hasMore", "boolean").alias("has_more"),
-        F.try_variant_get("_v", "$.items", "array<variant>").alias("_items"),
-    ).where(F.col("_items").isNotNull() & F.col("has_more").isNotNull())
-    best = parsed.groupBy(*LOAD_KEY, "page_offset").agg(
-        F.max_by(F.struct("attempt", "fetched_at", "has_more", "_items", "body"), "attempt").alias("p")
-    )
-    return best.select(
-        *LOAD_KEY,
-        "page_offset",
-        F.col("p.attempt").alias("attempt"),
-        F.col("p.fetched_at").alias("fetched_at"),
-        F.col("p.has_more").alias("has_more"),
-        F.size("p._items").cast("int").alias("item_count"),
-        F.col("p._items").alias("items"),
-        F.col("p.body").alias("body"),
+    items = F.try_variant_get("_v", "$.items", "array<variant>")
+    page = F.struct("attempt", "fetched_at", "has_more", "item_count", "body")
+    best = (
+        parsed.withColumn("has_more", F.try_variant_get("_v", "$.hasMore", "boolean"))
+        .withColumn("item_count", F.when(items.isNotNull(), F.size(items)).cast("int"))
+        .where("item_count IS NOT NULL AND has_more IS NOT NULL")
+        .groupBy(*LOAD_KEY, "page_offset")
+        .agg(F.max_by(page, "attempt").alias("p"))
     )
+    return best.select(*LOAD_KEY, "page_offset", "p.*")
 
 
 def walk(ok: DataFrame) -> DataFrame:
     """The pages each load's walk reads.
 
     The walk follows each page to offset + items (when it says ``hasMore`` and holds
-    items), and offsets only grow, so the pages it reads are exactly those reachable
-    from offset 0 along these links.  That set is found by repeatedly dropping pages
-    that are neither at offset 0 nor pointed at by a kept page, until nothing changes:
-    stray pages (offsets the walk never asks for) and pages after a stop or a gap go,
-    and the walk's own pages stay.  Each round is a semi join keyed by (load, offset)
-    over page headers, with no window and no per-load grouping, so a load holding a
-    large share of all pages is spread over many tasks.  Rounds beyond the first occur
-    only for chains of stray pages; their input is checkpointed to keep plans short.
+    items), and offsets only grow.  So when every page is at offset 0 or pointed at by another
+    one, all of them are read.  Else the pages reachable from offset 0 are found by doubling:
+    each round adds the pages 1, 2, 4, 8, ... links further on, so a load of a thousand pages takes
+    ten rounds.  Every round joins page headers by (load, offset), with no window and no
+    grouping by load, so a load holding a large share of all pages is spread over many tasks.
     """
-    keep = ok.select(*LOAD_KEY, "page_offset", "has_more", "item_count")
-    while True:
-        pointers = (
-            keep.where(F.col("has_more") & (F.col("item_count") > 0))
-            .select(*LOAD_KEY, (F.col("page_offset") + F.col("item_count")).alias("page_offset"))
-            .distinct()
-            .withColumn("_pointed", F.lit(True))
-        )
-        flagged = keep.join(pointers, LOAD_KEY + ["page_offset"], "left").withColumn(
-            "_keep", (F.col("page_offset") == 0) | F.col("_pointed").isNotNull()
-        )
-        if flagged.where(~F.col("_keep")).isEmpty():
-            break
-        keep = flagged.where("_keep").drop("_pointed", "_keep").checkpoint()
-    return ok.join(keep.select(*LOAD_KEY, "page_offset"), LOAD_KEY + ["page_offset"], "left_semi")
+    place = [*LOAD_KEY, "page_offset"]
+    following = F.col("page_offset") + F.col("item_count")
+    links = ok.where("has_more AND item_count > 0").select(*place, following.alias("_to"))
+    targets = links.select(*LOAD_KEY, F.col("_to").alias("page_offset"))
+    if ok.where("page_offset <> 0").join(targets, place, "left_anti").isEmpty():
+        return ok
+    reached = ok.where("page_offset = 0").select(*place)
+    links = links.join(ok.select(*LOAD_KEY, F.col("page_offset").alias("_to")), [*LOAD_KEY, "_to"]).select(*place, "_to").checkpoint()
+    while not links.isEmpty():
+        further = reached.join(links, place).select(*LOAD_KEY, F.col("_to").alias("page_offset"))
+        reached = reached.union(further).checkpoint()
+        ahead = links.select(*LOAD_KEY, F.col("page_offset").alias("_to"), F.col("_to").alias("_end"))
+        links = links.join(ahead, [*LOAD_KEY, "_to"]).select(*place, F.col("_end").alias("_to")).checkpoint()
+    return ok.join(reached, place, "left_semi")
 
 
 def completion_times(read: DataFrame) -> DataFrame:
@@ -119,44 +132,28 @@ def load_status(pages: DataFrame, read: DataFrame) -> DataFrame:
     )
 
 
-def _number_text(raw: F.Column, key: str) -> F.Column:
-    """The exact JSON text of ``key``'s value in a raw object when it is a number, else NULL."""
-    found = F.regexp_extract(raw, '"' + key + r'"\s*:\s*(-?[0-9][-+.eE0-9]*)', 1)
-    return F.when(found != "", found)
-
-
 def flatten(read: DataFrame) -> DataFrame:
     """One row per item of every page read: its position, its JSON text and 29 values as text.
 
     Values bind by exact key name; a missing key or JSON null gives NULL, extra keys
     are ignored, strings of only white space become NULL and numbers keep their
-    exact JSON text (taken from the raw item without its nested values, since parsed
-    numbers lose trailing zeros).  ``_va_custo_kind`` is ``NUMBER`` when the amount was a JSON number.
+    exact JSON text.  An item that isn't an object has no values.  ``_va_custo_kind`` is ``NUMBER``
+    when the amount was a JSON number.
     """
-    after = F.regexp_extract("body", r'(?s)"items"\s*:\s*\[(.*)', 1)
-    texts = F.slice(F.regexp_extract_all(after, F.lit(_VALUE), 0), F.lit(1), F.size("items"))
-    items = read.select(
-        *LOAD_KEY,
-        "page_offset",
-        F.posexplode(F.arrays_zip(F.col("items").alias("v"), texts.alias("r"))).alias("item_index", "_z"),
-    ).select(
-        *LOAD_KEY,
-        "page_offset",
-        "item_index",
-        F.col("_z.v").alias("_item"),
-        F.col("_z.r").alias("_raw"),
-        F.regexp_replace("_z.r", _NESTED, "$1null").alias("_own"),
-    )
-    values = [
-        F.coalesce(_number_text(F.col("_own"), c), blank_as_null(F.try_variant_get("_item", f"$['{c}']", "string"))).alias(c)
-        for c in EXPENSE_NAMES
-    ]
-    amount_kind = F.when(_number_text(F.col("_own"), "va_custo").isNotNull(), F.lit("NUMBER")).otherwise(F.lit("STRING"))
-    return items.select(
-        *LOAD_KEY,
-        "page_offset",
-        F.col("item_index").cast("int").alias("item_index"),
-        F.col("_raw").alias("item"),
-        *values,
-        amount_kind.alias("_va_custo_kind"),
-    )
+    ship_package(read.sparkSession, spendmart)
+    columns = [*LOAD_KEY, "page_offset", "item_index", "item", *EXPENSE_NAMES, "_va_custo_kind"]
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for *page, body in batch.itertuples(index=False):
+                rows = []
+                for index, (text, value) in enumerate(page_items(body)):
+                    value = value if isinstance(value, dict) else {}
+                    kind = "NUMBER" if isinstance(value.get("va_custo"), Number) else "STRING"
+                    rows.append((*page, index, text, *(value_text(value.get(c)) for c in EXPENSE_NAMES), kind))
+                yield pd.DataFrame(rows, columns=columns)
+
+    values = ", ".join(f"{c} string" for c in EXPENSE_NAMES)
+    schema = f"organizacao string, ano int, mes int, page_offset long, item_index int, item string, {values}, _va_custo_kind string"
+    rows = read.select(*LOAD_KEY, "page_offset", "body").mapInPandas(split, schema)
+    return rows.withColumns({c: blank_as_null(F.col(c)) for c in EXPENSE_NAMES})

@@ -9,6 +9,7 @@ import datetime
 import json
 
 from spendmart.contracts import EXPENSE_NAMES, EXPENSE_SCHEMA
+from spendmart.plans import expense_ingest as EI
 from spendmart.plans import pipelines as PL
 from spendmart.session import new_run_dir
 from spendmart.sources import expense_pages as P
@@ -41,6 +42,17 @@ def test_items_with_nested_values(spark):
     assert [r["_va_custo_kind"] for r in rows] == ["NUMBER", "NUMBER", "STRING", "STRING", "NUMBER"]
 
 
+def test_items_are_those_of_the_page_itself(spark):
+    """Deeply nested values and other keys called items change nothing, nor do numbers lose their spelling."""
+    deep = ', "area": ' + "[" * 40 + '{"va_custo": 7}' + "]" * 40
+    item = record("10", "1.50", deep)
+    body = f'{{"links": [{{"items": [1, 2]}}], "other": {{"items": []}}, "items" : [ {item} , {record("11", "2e1")}], "hasMore": false}}'
+    pages = spark.createDataFrame([(*page("x", 0, 1, "")[:7], body)], PAGES)
+    typed = EI.typed_items(P.flatten(P.walk(P.successful_pages(pages)))).orderBy("item_index").collect()
+    assert [r["item"] for r in typed] == [item, record("11", "2e1")]
+    assert [(str(r["va_custo"]), r["_reason"]) for r in typed] == [("1.50", None), ("None", "type:va_custo")]
+
+
 def test_new_requests_are_applied_on_the_next_run(spark):
     root, target = new_run_dir(spark, "test-refetch"), spark.createDataFrame([], EXPENSE_SCHEMA)
     first = [page("x", 0, 1, record("11", "1.00")), page("y", 0, 1, record("12", "5.00"), more=True), page("y", 1, 1, None)]
