@@ -9,15 +9,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import spendmart
 from spendmart.contracts import EXPENSE_NAMES, RIDE_NAMES
 from spendmart.jobs import expense_star as _ES
 from spendmart.jobs import ride_star as _RS
+from spendmart.jobs.expense_feed import sync_fetches
 from spendmart.operators import quality as Q
 from spendmart.operators import tables as TB
+from spendmart.plans import agencies as A
+from spendmart.plans import expense_months as EM
 from spendmart.plans import expenses as E
 from spendmart.plans import pipelines as PL
+from spendmart.plans import ride_refresh as RR
 from spendmart.plans import rides as R
-from spendmart.session import new_run_dir, read_input
+from spendmart.session import new_run_dir, read_input, ship_package, stage
+from spendmart.sources.landing import read_csv_snapshots
 
 _log = logging.getLogger(__name__)
 
@@ -64,6 +70,38 @@ def publish_ride_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PL.publish_ride_star(spark, read_input(spark, tables_dir, "taxi_rides"), new_run_dir(spark, "publish_ride_star"))
 
 
+def publish_expense_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spend per organisation and path, read back from a star over the repeatedly loaded expenses."""
+    root = new_run_dir(spark, "publish_expense_star")
+    sync_fetches(spark, read_input(spark, tables_dir, "expense_pages"), root)
+    return PL.publish_expense_star(spark, EM.read_months(spark, root), root)
+
+
+def dim_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per agency, however its name is spelled; which spelling is whose is written beside it."""
+    ship_package(spark, spendmart)
+    run = new_run_dir(spark, "dim_agencies")
+    spellings = stage(spark, A.agency_spellings(read_input(spark, tables_dir, "taxi_rides")), run, "spellings")
+    agencies = A.dim_agencies(spellings)
+    spellings.join(agencies.select("bare", F.col("name").alias("agency")), "bare").select("nome_orgao", "agency").write.parquet(f"{run}/agency_spellings")
+    return agencies.drop("bare")
+
+
+def refresh_daily_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all ride deliveries, bring the published daily fact up to date and list the days that changed."""
+    root, before = new_run_dir(spark, "refresh_daily_rides"), read_input(spark, tables_dir, "taxi_rides").select(*RIDE_NAMES)
+    lines = read_input(spark, tables_dir, "ride_feed_lines")
+    RR.publish_daily_rides(spark, before, root)
+    load = PL.ingest_rides(spark, lines, before, root)
+    return RR.refresh_daily_rides(spark, before, load.table, read_csv_snapshots(spark, f"{root}/landing/rides"), root)
+
+
+def ride_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every ride, with the delivery that brought it and the dates it was valid."""
+    root = new_run_dir(spark, "ride_history")
+    return RR.publish_history(spark, read_input(spark, tables_dir, "taxi_rides"), read_input(spark, tables_dir, "ride_feed_lines"), root)
+
+
 def build_expense_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "build_expense_star")
     raw = read_input(spark, tables_dir, "public_expenses")
@@ -86,10 +124,11 @@ def replace_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.read_table(spark, path)
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None, root: str | None = None) -> DataFrame:
     """One daily run: both feeds' loads, then both gated star builds; the eight gate rows.
 
-    The run date defaults to the newest delivery date.  The two feeds are
+    The run date defaults to the newest delivery date, ``root`` to a new folder; a lasting one
+    holds the raw tables from one day to the next.  The two feeds are
     independent, so their branches (load, then gated build) run as concurrent Spark
     jobs; a failed load of one feed does not stop the other feed.
     """
@@ -97,7 +136,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date=None) -> DataFr
     pages = read_input(spark, tables_dir, "expense_pages")
     if run_date is None:
         run_date = lines.agg(F.max("delivery_date")).first()[0]
-    root = new_run_dir(spark, "daily_refresh")
+    root = root or new_run_dir(spark, "daily_refresh")
 
     def rides() -> DataFrame:
         try:

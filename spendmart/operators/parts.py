@@ -1,10 +1,10 @@
 """Tables kept in parts: a new version rewrites only the parts whose rows differ.
 
 A part is all rows with one value of the table's key columns, such as a day, or a load's
-organisation, year and month.  Each part lies in a folder of the version that wrote it last.
-Every version also has a small table, ``parts``, that names the version holding each part, and counts and
-fingerprints its rows; committing the version (see ``operators.tables``) publishes all of that
-at once.  The fingerprint doesn't depend on the order of rows, so writing the same rows again
+organisation, year and month.  A version holds the rows of the parts it changed, in as few
+files as they need, and a small table, ``parts``, that names the version holding each part, and
+counts and fingerprints its rows.  Committing the version (see ``operators.tables``) publishes all of that
+at once.  Readers leave out what a later version has replaced.  The fingerprint doesn't depend on the order of rows, so writing the same rows again
 changes nothing.
 """
 
@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from spendmart.functions.keys import null_safe_key
 from spendmart.operators import tables as TB
 
 MARK = ["row_count", "mark_1", "mark_2"]
@@ -53,20 +53,24 @@ def replace_parts(spark: SparkSession, path: str, rows: DataFrame, replaced: Dat
     if held is not None:
         stored = held.select(*keys, *[F.col(m).alias(f"_{m}") for m in MARK])
         now = on_keys(now, stored, keys, "left").where(" OR ".join(f"NOT {m} <=> _{m}" for m in MARK)).drop(*[f"_{m}" for m in MARK])
-    changed = now.withColumns({"version": F.lit(version.rsplit("/", 1)[-1]), "folder": null_safe_key(*keys), "label": F.lit(label)})
-    changed.write.parquet(f"{version}/changed")
+    name = version.rsplit("/", 1)[-1]
+    now.withColumns({"version": F.lit(name), "label": F.lit(label)}).write.parquet(f"{version}/changed")
     changed = spark.read.parquet(f"{version}/changed")
-    on_keys(rows.withColumn("_folder", null_safe_key(*keys)), changed.select(*keys), keys, "left_semi").write.partitionBy("_folder").parquet(f"{version}/rows")
+    written = on_keys(rows, changed.select(*keys), keys, "left_semi").withColumn("_version", F.lit(name))
+    written.sortWithinPartitions(*keys).write.parquet(f"{version}/rows")
     kept = changed if held is None else on_keys(held, changed.select(*keys), keys, "left_anti").unionByName(changed)
     kept.write.parquet(f"{version}/parts")
-    for name, table in (beside or {}).items():
-        table.write.parquet(f"{version}/{name}")
+    for other, table in (beside or {}).items():
+        table.write.parquet(f"{version}/{other}")
     TB.commit_version(spark, path, version)
     return changed.select(*keys, "row_count", "label")
 
 
-def read_parts(spark: SparkSession, path: str, schema: str, where: str = "true") -> DataFrame:
-    """The published rows, from the folders of those parts alone whose keys (or ``label``) meet ``where``."""
-    parts = TB.read_table(spark, path, "parts").where("row_count > 0").where(where)
-    folders = [f"{path}/{r['version']}/rows/_folder={r['folder']}" for r in parts.select("version", "folder").toLocalIterator()]  # one per part, as for any partitioned table
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+def read_parts(spark: SparkSession, path: str, schema: StructType, where: str = "true") -> DataFrame:
+    """The published rows of those parts whose keys (or ``label``) meet ``where``."""
+    parts = TB.read_table(spark, path, "parts").where("row_count > 0").where(where).drop(*MARK, "label").withColumnRenamed("version", "_version")
+    folders = [f"{path}/{r['_version']}/rows" for r in parts.select("_version").distinct().collect()]  # one per version in use
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema.fields, StructField("_version", StringType())])).parquet(*folders)
+    return on_keys(rows, parts, parts.columns, "left_semi").select(*schema.names)

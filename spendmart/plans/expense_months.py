@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from spendmart.contracts import EXPENSE_COLUMNS, EXPENSE_NAMES, LOAD_KEY
+from spendmart.contracts import EXPENSE_NAMES, EXPENSE_SCHEMA, LOAD_KEY
 from spendmart.operators import parts as PT
 from spendmart.operators import tables as TB
 from spendmart.plans import expense_ingest as EI
@@ -18,7 +19,7 @@ from spendmart.session import stage
 from spendmart.sources import expense_pages as P
 from spendmart.sources.landing import land_json_by_period
 
-ROWS = "organizacao string, ano int, mes int, " + ", ".join(f"{c} {t.simpleString()}" for c, t, _ in EXPENSE_COLUMNS)
+ROWS = StructType([StructField("organizacao", StringType()), StructField("ano", IntegerType()), StructField("mes", IntegerType()), *EXPENSE_SCHEMA.fields])
 
 
 def months_path(root: str) -> str:

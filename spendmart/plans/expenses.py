@@ -218,3 +218,20 @@ def cost_center_history(raw: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("cost_center").orderBy("month")
     moves = months.withColumn("before", F.lag("parent_cost_center").over(by_month)).where("NOT parent_cost_center <=> before")
     return moves.select("cost_center", "parent_cost_center", F.col("month").alias("valid_from"), F.date_sub(F.lead("month").over(by_month), 1).alias("valid_to"))
+
+
+def distinct_paths(raw: DataFrame) -> DataFrame:
+    """Distinct filled paths with an id that differs wherever a level does, missing codes included."""
+    return cost_center_paths(raw).distinct().select(null_safe_key(*PATH).alias("id"), *PATH)
+
+
+def expenses_by_organisation(records: DataFrame) -> DataFrame:
+    """Positive spend summed per organisation, situation, nature, reference month and path."""
+    columns = ["organizacao", "co_situacao_icc", "co_natureza_despesa_deta", F.col("an_referencia").alias("reference_year"), F.col("me_referencia").alias("reference_month"), *path_columns()]
+    summed = positive(records, "va_custo").groupBy(*columns).agg(F.sum("va_custo").cast("decimal(26,2)").alias("expense_value"))
+    return summed.withColumn("id", null_safe_key(*summed.columns[:-1]))
+
+
+def fact_organisation_expenses(expenses: DataFrame) -> DataFrame:
+    """Monthly positive spend per organisation and path, from ``expenses_by_organisation``."""
+    return expenses.groupBy("organizacao", "reference_year", "reference_month", *PATH).agg(F.sum("expense_value").cast("decimal(26,2)").alias("total_expense"))

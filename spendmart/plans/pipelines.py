@@ -302,3 +302,15 @@ def build_expense_star(spark: SparkSession, raw: DataFrame, root: str, corrected
 
         fact_name, path = "fact_monthly_expenses", f"{root}/expense_star"
     return _gated_build(spark, raw, "public_expenses", dims, fact_name, fact, path, raise_on_failure)
+
+
+def publish_expense_star(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
+    """Build, gate and publish a star over ``records`` (organizacao and the raw expense columns); read its fact back.
+
+    Organisations stay apart, and ids are unique even where codes are missing.  Raises
+    ``QualityCheckError``, and publishes nothing, when a gate fails: no records.
+    """
+    path = f"{root}/expense_star_by_organisation"
+    dims = {"dim_cost_centers": E.dim_cost_centers(records), "dim_paths": E.distinct_paths(records), "dim_expenses": E.expenses_by_organisation(records)}
+    _gated_build(spark, records, "expense_months", dims, "fact_monthly_expenses", lambda s: E.fact_organisation_expenses(s["dim_expenses"]), path, raise_on_failure=True)
+    return TB.read_table(spark, path, "fact_monthly_expenses")
