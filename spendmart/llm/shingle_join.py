@@ -47,6 +47,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
+    """Hashes of words seen before; each task has its own, so that workers hold none between tasks."""
+
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
@@ -54,23 +56,18 @@ class WordHashes(dict):
         return found
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
-
-
 def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * MIX
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_set(text: str | None, n: int) -> np.ndarray:
+def shingle_set(text: str | None, n: int, known: WordHashes) -> np.ndarray:
     """Sorted hashes of the distinct word n-grams, A-Z lower-cased; of all words as one if they are fewer."""
     words = (text or "").encode().lower().split()
     if not words:
         return np.zeros(0, "u8")
-    hashes = np.fromiter(map(word_hashes().__getitem__, words), "u8", len(words))
+    hashes = np.fromiter(map(known.__getitem__, words), "u8", len(words))
     width = min(n, len(words))
     out = np.full(len(words) - width + 1, width, "u8")
     for k in range(width):
@@ -255,10 +252,11 @@ def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
     docs, bands = docs.select("doc_id", "text"), least.bands()
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at : at + 200]
-                sets = [shingle_set(t, n) for t in part["text"]]
+                sets = [shingle_set(t, n, known) for t in part["text"]]
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"],
                     "n_shingles": [len(s) for s in sets],
@@ -267,8 +265,9 @@ def similar_documents(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 })
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for batch in batches:
-            yield batch[["node"]].assign(shingles=[shingle_set(t, n).tobytes() for t in batch["text"]])
+            yield batch[["node"]].assign(shingles=[shingle_set(t, n, known).tobytes() for t in batch["text"]])
 
     sets = stage(spark, docs.mapInPandas(summarize, "doc_id long, n_shingles long, set_key binary, signatures array<long>"), run, "sets")
     equal = sets.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
