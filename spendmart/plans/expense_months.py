@@ -15,6 +15,7 @@ from spendmart.contracts import EXPENSE_NAMES, EXPENSE_SCHEMA, LOAD_KEY
 from spendmart.operators import parts as PT
 from spendmart.operators import tables as TB
 from spendmart.plans import expense_ingest as EI
+from spendmart.plans.pipelines import request_marks
 from spendmart.session import stage
 from spendmart.sources import expense_pages as P
 from spendmart.sources.landing import land_json_by_period
@@ -26,12 +27,6 @@ def months_path(root: str) -> str:
     return f"{root}/expense_months"
 
 
-def requests_made(pages: DataFrame) -> DataFrame:
-    """One row per load with ``requests``, a mark that changes when the load has new requests."""
-    request = F.xxhash64("page_offset", "attempt", "fetched_at", "status_code").cast("decimal(38,0)")
-    return pages.groupBy(*LOAD_KEY).agg(F.sum(request).alias("requests"))
-
-
 def sync_months(spark: SparkSession, pages: DataFrame, root: str, run: int) -> None:
     """Bring the table under ``root`` up to date with all ``pages`` fetched so far.
 
@@ -41,7 +36,7 @@ def sync_months(spark: SparkSession, pages: DataFrame, root: str, run: int) -> N
     bad records under ``quarantine/expense_months``, and changed loads are landed as JSON.  A run that was
     stopped before its commit can simply be repeated.
     """
-    path, made = months_path(root), requests_made(pages)
+    path, made = months_path(root), request_marks(pages)
     started = TB.table_exists(spark, path)
     ledger = TB.read_table(spark, path, "ledger") if started else None
     pending = stage(spark, made.join(ledger, [*LOAD_KEY, "requests"], "left_anti") if started else made, root, "pending")
