@@ -38,3 +38,21 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
 
 def test_no_vectors(spark):
     assert NV.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.93).collect() == []
+
+
+def test_vectors_under_one_id(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [1.0, 0.01], 1), (3, [0.01, 1.0], 1), (3, [0.01, 1.0], 1)]
+    got = NV.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), 0.93)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1, True), (1, 2, 1, True), (2, 1, 1, False), (3, 2, 1, False), (3, 2, 1, False)]
+
+
+def test_codes_rule_out_no_similar_pair():
+    rng = np.random.default_rng(5)
+    for dim in (2, 31, 64, 300):
+        vectors = rng.normal(size=(500, dim))
+        vectors = np.concatenate([vectors, vectors + rng.normal(size=vectors.shape) * rng.uniform(0, 0.6, size=(500, 1))])
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        codes, signs, levels = NV.encode_units(units)
+        near = units @ units.T >= 0.93
+        np.fill_diagonal(near, False)
+        assert not (near & ~NV.undecided(codes, dim, signs, levels, 0.93)).any()
