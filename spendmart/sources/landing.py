@@ -48,10 +48,13 @@ def land_csv_snapshots(df: DataFrame, path: str, by: str = "archive") -> None:
 _EMPTY_MARK = "\u0000"
 
 
-def read_csv_snapshots(spark: SparkSession, path: str, by: str = "archive") -> DataFrame:
-    """Read landed ride snapshots back with the raw ride contract's types."""
+def read_csv_snapshots(spark: SparkSession, path: str, by: str = "archive", line_breaks: bool = False) -> DataFrame:
+    """Read landed ride snapshots back with the raw ride contract's types.
+
+    ``line_breaks``: texts may hold line breaks; each file is then read by one task.
+    """
     schema = T.StructType(list(RIDE_SCHEMA.fields) + [T.StructField(by, T.StringType(), True)])
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).option("multiLine", line_breaks).csv(path)
     text = [f.name for f in RIDE_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
     return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in text})
 

@@ -65,8 +65,9 @@ def parse_records(lines: DataFrame, member: str = RIDE_MEMBER, keep: list[str] |
     any ``keep`` columns are carried along.
     """
     keep = keep or []
-    recs = member_lines(lines, member).where(F.col("line_no") != 1)
-    recs = recs.withColumn("_fields", split_csv_line(F.col("line")))
+    recs = lines.where((F.col("member") == F.lit(member)) & (F.col("line_no") != 1))
+    # An exploded array of one isn't repeated in every column that is taken from it, as a plain column would be.
+    recs = recs.select("archive", "delivery_date", "line_no", "line", *keep, F.explode(F.array(split_csv_line(F.col("line")))).alias("_fields"))
     return recs.select(
         "archive",
         "delivery_date",

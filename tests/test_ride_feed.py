@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendmart.contracts import RIDE_NAMES
 from spendmart.jobs import ride_feed as J
 from spendmart.plans import ride_ingest as RI
+from spendmart.session import read_input
 from spendmart.sources.ride_feed import split_csv_line
 from tests import reference_feeds as ref
 from tests.compare import bag
@@ -149,3 +150,9 @@ def test_member_lines_match_reference_sql(spark, scale):
 
     tables = data_dir(scale)
     assert_same(J.zip_csv_member_lines(spark, tables), tables, J.ZIP_CSV_MEMBER_LINES_SQL)
+
+
+def test_each_line_is_split_once(spark):
+    lines = read_input(spark, data_dir("sf0.001"), "ride_feed_lines")
+    for query in (RI.conforming(RI.typed_records(lines)), RI.rejects(RI.typed_records(lines))):
+        assert query._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
