@@ -65,21 +65,22 @@ def value_text(value: object) -> str | None:
     return value.text if isinstance(value, Number) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
-def successful_pages(pages: DataFrame) -> DataFrame:
-    """Latest successful attempt per (load, offset): its header and raw body."""
-    parsed = pages.where(F.col("status_code") == 200).select(
-        *LOAD_KEY, "page_offset", "attempt", "fetched_at", "body", F.try_parse_json("body").alias("_v")
-    )
+def readable_pages(pages: DataFrame) -> DataFrame:
+    """Successful attempts with a readable body, and what their headers say: has_more and item_count."""
+    parsed = pages.where(F.col("status_code") == 200).withColumn("_v", F.try_parse_json("body"))
     items = F.try_variant_get("_v", "$.items", "array<variant>")
-    page = F.struct("attempt", "fetched_at", "has_more", "item_count", "body")
-    best = (
+    return (
         parsed.withColumn("has_more", F.try_variant_get("_v", "$.hasMore", "boolean"))
         .withColumn("item_count", F.when(items.isNotNull(), F.size(items)).cast("int"))
         .where("item_count IS NOT NULL AND has_more IS NOT NULL")
-        .groupBy(*LOAD_KEY, "page_offset")
-        .agg(F.max_by(page, "attempt").alias("p"))
+        .drop("_v")
     )
-    return best.select(*LOAD_KEY, "page_offset", "p.*")
+
+
+def successful_pages(pages: DataFrame) -> DataFrame:
+    """Latest successful attempt per (load, offset): its header and raw body."""
+    page = F.struct("attempt", "fetched_at", "has_more", "item_count", "body")
+    return readable_pages(pages).groupBy(*LOAD_KEY, "page_offset").agg(F.max_by(page, "attempt").alias("p")).select(*LOAD_KEY, "page_offset", "p.*")
 
 
 def walk(ok: DataFrame) -> DataFrame:
@@ -108,11 +109,6 @@ def walk(ok: DataFrame) -> DataFrame:
     return ok.join(reached, place, "left_semi")
 
 
-def completion_times(read: DataFrame) -> DataFrame:
-    """When each load's walk had every page it reads: the latest fetch among them."""
-    return read.groupBy(*LOAD_KEY).agg(F.max("fetched_at").alias("completed_at"))
-
-
 def load_status(pages: DataFrame, read: DataFrame) -> DataFrame:
     """One row per load: pages_read, items_read, complete and missing_offset."""
     loads = pages.select(*LOAD_KEY).distinct()

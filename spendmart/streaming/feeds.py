@@ -10,14 +10,20 @@ after a crash finds its archives or loads in the ledger and applies nothing twic
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
+import spendmart
 from spendmart.contracts import LOAD_KEY
 from spendmart.operators import tables as TB
 from spendmart.plans import expense_ingest as EI
 from spendmart.plans import pipelines as PL
-from spendmart.session import stage
+from spendmart.session import ship_package, stage
 from spendmart.sources import expense_pages as P
 
 LINES_SCHEMA = "archive string, delivery_date date, member string, line_no bigint, line string"
@@ -70,6 +76,67 @@ def ride_feed_stream(
     return TB.read_table(spark, path) if TB.table_exists(spark, path) else target
 
 
+def follow_pages(pages: dict[int, list], path: list[int], news: list[list]) -> int | None:
+    """Take newly fetched pages in order until the load is complete; returns when that was, or None.
+
+    ``pages`` holds the latest attempt seen at each offset, as [fetched, offset, attempt, has_more, item_count, file],
+    and ``path`` the offsets read so far from offset 0 on, ending with the first one that is missing.
+    """
+    for page in news:
+        _, offset, attempt, *_ = page
+        if offset in pages and pages[offset][2] > attempt:
+            continue
+        pages[offset] = page
+        if offset in path:
+            del path[path.index(offset) + 1 :]
+        while path[-1] in pages:
+            _, at, _, has_more, items, _ = pages[path[-1]]
+            if not has_more:
+                return page[0]
+            if not items:
+                break
+            path.append(at + items)
+    return None
+
+
+def completed_loads(pages: DataFrame) -> DataFrame:
+    """A stream of fetched ``pages`` -> the pages that each load is made of, once it has them all.
+
+    Only page headers are kept as state, per load.  They are taken in the order of their fetching, so the result doesn't
+    depend on how the stream is cut into batches.  Pages fetched after a load was complete don't change it.
+    """
+    ship_package(pages.sparkSession, spendmart)
+    header = ["fetched", "page_offset", "attempt", "has_more", "item_count", "file"]
+    columns = [*LOAD_KEY, "completed", "page_offset", "attempt", "file"]
+
+    def follow(load: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = state.get[0] if state.exists else '{"pages": [], "path": [0]}'
+        news = [row for batch in batches for row in batch[header].to_numpy(object).tolist()]
+        if held == "":  # the load was complete before
+            return
+        held = json.loads(held)
+        pages, path = {p[1]: p for p in held["pages"]}, held["path"]
+        completed = follow_pages(pages, path, sorted(news, key=lambda p: p[:3]))
+        if completed is None:
+            state.update((json.dumps({"pages": list(pages.values()), "path": path}),))
+            return
+        state.update(("",))
+        yield pd.DataFrame([(*load, completed, at, pages[at][2], pages[at][5]) for at in path], columns=columns)
+
+    return (
+        P.readable_pages(pages)
+        .select(*LOAD_KEY, F.coalesce(F.unix_micros("fetched_at"), F.lit(0)).alias("fetched"), *header[1:])
+        .groupBy(*LOAD_KEY)
+        .applyInPandasWithState(
+            follow,
+            "organizacao string, ano int, mes int, completed long, page_offset long, attempt int, file string",
+            "held string",
+            "append",
+            "NoTimeout",
+        )
+    )
+
+
 def expense_pages_stream(
     spark: SparkSession,
     folder: str,
@@ -80,33 +147,25 @@ def expense_pages_stream(
 ) -> DataFrame:
     """Apply expense loads as their paging completes in a stream of fetched pages.
 
-    Every micro-batch is kept (pages seen, one folder per batch id, so a replay
-    rewrites the same folder).  Only pages of loads not yet in the ledger are walked;
-    loads whose walk is complete over the pages seen are applied, in the order they completed (the latest
-    fetch among the pages their walk reads).  Pages of incomplete loads wait for
-    later batches; a load that never completes is never applied.
+    A load is made of the latest successful attempts seen when it first has every page; loads are applied
+    in the order they complete, and one that never completes is never applied.  Bodies stay in the
+    files they came in: only files that hold a page of a complete load are read again.
     """
-    seen_path = f"{root}/stream_pages"
     path = f"{root}/raw_expenses"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
-        seen = session.read.parquet(seen_path).drop("batch_id")
-        if TB.table_exists(session, path):
-            # Pages of loads already applied are never walked again.
-            seen = seen.join(TB.read_table(session, path, "ledger"), LOAD_KEY, "left_anti")
-        read, status = EI.read_pages(seen, keep=lambda ok: stage(session, ok, root, "stream-pages"))
-        complete = status.where("complete").select(*LOAD_KEY)
-        order = complete.join(P.completion_times(read), LOAD_KEY).select(
-            *LOAD_KEY, F.struct("completed_at", "ano", "mes", "organizacao").alias(EI.LOAD_ORDER)
-        )
-        if order.isEmpty():
+        chosen = stage(session, batch, root, "stream-pages")
+        files = [r["file"] for r in chosen.select("file").distinct().toLocalIterator()]
+        if not files:
             return
-        PL.run_expense_loads(session, seen, target, root, order=order)
+        pages = session.read.schema(PAGES_SCHEMA).parquet(*files).join(chosen, [*LOAD_KEY, "page_offset", "attempt"], "left_semi")
+        order = chosen.select(*LOAD_KEY, F.struct("completed", "ano", "mes", "organizacao").alias(EI.LOAD_ORDER)).distinct()
+        PL.run_expense_loads(session, pages, target, root, order=order)
 
+    files = _files(spark, PAGES_SCHEMA, folder, glob, files_per_batch).select("*", F.col("_metadata.file_path").alias("file"))
     query = (
-        _files(spark, PAGES_SCHEMA, folder, glob, files_per_batch)
+        completed_loads(files)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{root}/_checkpoints/expense_pages")
         .trigger(availableNow=True)
