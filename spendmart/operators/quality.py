@@ -42,6 +42,12 @@ def unique_key_report(df: DataFrame, table_name: str, column: str = "id") -> Dat
     )
 
 
+def require_rows(df: DataFrame, table_name: str) -> None:
+    """Raise ``QualityCheckError`` when a table that a job is about to read is empty."""
+    if df.isEmpty():
+        raise QualityCheckError(f"not_empty failed on {table_name}")
+
+
 def require(rows: list[Row]) -> None:
     """Raise ``QualityCheckError`` naming every failed check in collected report rows."""
     failed = [f"{r['check']} failed on {r['table_name']}" for r in rows if not r["passed"]]

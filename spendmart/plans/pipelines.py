@@ -30,7 +30,7 @@ from spendmart.plans import ride_ingest as RI
 from spendmart.plans import rides as R
 from spendmart.sources import expense_pages as P
 from spendmart.session import stage
-from spendmart.sources.landing import land_csv_snapshots, land_json_by_period
+from spendmart.sources.landing import keep_rejects, land_csv_snapshots, land_json_by_period
 
 REPORT_SCHEMA = "check string, table_name string, row_count bigint, distinct_count bigint, passed boolean"
 
@@ -70,8 +70,9 @@ def ingest_rides(spark: SparkSession, lines: DataFrame, target: DataFrame, root:
     ride table yet.  Steps: type every line once (staged), quarantine bad lines,
     decide each archive against the budget, land each loadable archive as a CSV
     snapshot, upsert all loadable archives in delivery order, then publish the new
-    table together with the per-delivery report.
+    table together with the per-delivery report.  An empty feed is an error.
     """
+    Q.require_rows(lines, "ride_feed_lines")
     if through is not None:
         lines = lines.where(F.col("delivery_date") <= F.lit(through).cast("date"))
     records = _stage(spark, RI.typed_records(lines), root, "ride-records")
@@ -86,7 +87,7 @@ def ingest_rides(spark: SparkSession, lines: DataFrame, target: DataFrame, root:
     deliveries = RI.delivery_report(current, batch, report)
     # Quarantine, landing and the new table version only read the staged records.
     _together(
-        lambda: RI.rejects(records).write.mode("append").parquet(f"{root}/quarantine/rides"),
+        lambda: keep_rejects(RI.rejects(records), f"{root}/quarantine/rides", ("archive",)),
         lambda: land_csv_snapshots(batch.select("archive", *RIDE_NAMES), f"{root}/landing/rides"),
         lambda: TB.publish_tables(spark, path, {"data": final, "deliveries": deliveries, "ledger": ledger}),
     )
@@ -129,8 +130,9 @@ def run_expense_loads(
     loads are simply redone; a stopped job therefore resumes without applying any
     load twice, and the end result equals one uninterrupted run.  ``order`` (load
     key plus ``_load``) replaces the default load order and limits the run to the
-    loads it names.
+    loads it names.  An empty feed is an error.
     """
+    Q.require_rows(pages, "expense_pages")
     path = f"{root}/raw_expenses"
     started = TB.table_exists(spark, path)
     current = read_raw_expenses(spark, path) if started else target.select(*EXPENSE_NAMES)
@@ -166,7 +168,7 @@ def run_expense_loads(
         loads = earlier.join(chosen, LOAD_KEY, "left_anti").unionByName(loads)
     ledger = ledger.join(chosen, LOAD_KEY, "left_anti").unionByName(chosen)
     _together(
-        lambda: EI.rejected_records(typed, status).write.mode("append").parquet(f"{root}/quarantine/expenses"),
+        lambda: keep_rejects(EI.rejected_records(typed, status), f"{root}/quarantine/expenses", ("ano", "mes", "organizacao")),
         lambda: land_json_by_period(batch.select(*LOAD_KEY, *EXPENSE_NAMES), f"{root}/landing/expenses", ("ano", "mes", "organizacao")),
         lambda: TB.publish_tables(
             spark,

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from spendmart.contracts import RIDE_BUDGET, RIDE_MEMBER, RIDE_NAMES, RIDE_SCHEMA
 from spendmart.operators import tables as TB
+from spendmart.operators.quality import require_rows
 from spendmart.plans import ride_ingest as RI
 from spendmart.session import stage
-from spendmart.sources.landing import land_csv_snapshots
+from spendmart.sources.landing import keep_rejects, land_csv_snapshots
 from spendmart.sources.zip_records import read_zip_records
 
 
@@ -33,9 +34,10 @@ def load_ride_archives(
     if TB.table_exists(spark, path):
         raise ValueError(f"{path} exists; a full load starts a new table")
     lines = stage(spark, read_zip_records(spark, folder, member, encodings), root, "ride-lines")
+    require_rows(lines, folder)
     records = stage(spark, RI.typed_records(lines, member), root, "ride-records")
     report = stage(spark, RI.budget(lines, records, member, max_errors), root, "ride-budget")
-    RI.rejects(records).write.mode("append").parquet(f"{root}/quarantine/rides")
+    keep_rejects(RI.rejects(records), f"{root}/quarantine/rides", ("archive",))
     rejected = report.agg(F.sum("rejected")).first()[0] or 0
     if rejected >= max_errors:
         raise LoadRefused(f"{rejected} bad ride records in {folder}; fewer than {max_errors} are allowed")

@@ -59,6 +59,11 @@ def read_csv_snapshots(spark: SparkSession, path: str, by: str = "archive", line
     return df.withColumns({c: F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)) for c in text})
 
 
+def keep_rejects(df: DataFrame, path: str, by: tuple[str, ...]) -> None:
+    """Write rejected records with their reasons, one folder per delivery or load; one that comes again replaces its own."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 def land_json_by_period(df: DataFrame, path: str, period: tuple[str, str] = ("an_referencia", "me_referencia")) -> None:
     """Write records as JSON Lines, one folder per period, replacing only those periods.
 

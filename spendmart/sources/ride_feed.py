@@ -7,7 +7,6 @@ the CSV records are split by position into the 26 raw ride columns.
 
 from __future__ import annotations
 
-import io
 import zipfile
 from collections.abc import Iterator
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spendmart.contracts import RIDE_MEMBER, RIDE_NAMES
 from spendmart.session import ship_package
+from spendmart.sources.zip_records import open_archive
 
 # One CSV field: either double-quoted (doubled quotes inside, running to the closing
 # quote or the end of the line; text after the closing quote stays in the field), or
@@ -85,9 +85,9 @@ _ZIP_SCHEMA = "archive string, line_no bigint, line string, has_member boolean"
 def _zip_lines(member: str, chunk_rows: int):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
+            for path in batch["path"]:
                 archive = path.rstrip("/").rsplit("/", 1)[-1]
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                with open_archive(path) as file, zipfile.ZipFile(file) as zf:
                     if member not in zf.namelist():
                         yield pd.DataFrame({"archive": [archive], "line_no": [None], "line": [None], "has_member": [False]})
                         continue
@@ -108,12 +108,11 @@ def _zip_lines(member: str, chunk_rows: int):
 def read_zipped_member(spark: SparkSession, path: str, member: str = RIDE_MEMBER, chunk_rows: int = 50_000) -> DataFrame:
     """Lines of ``member`` in every zip archive under ``path``, read in parallel.
 
-    Each archive is one task: ``binaryFile`` hands its bytes to ``mapInPandas``,
-    which streams the member's lines out in chunks.  An archive without the member
+    Archives are opened in place and the member's lines streamed out in chunks, so none is held in memory.  An archive without the member
     yields a single row with ``has_member`` false and NULL line.
     """
     import spendmart
 
     ship_package(spark, spendmart)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInPandas(_zip_lines(member, chunk_rows), _ZIP_SCHEMA)
+    return files.select("path").repartition(max(1, files.count())).mapInPandas(_zip_lines(member, chunk_rows), _ZIP_SCHEMA)

@@ -7,12 +7,15 @@ import zipfile
 
 import pytest
 
-from spendmart.contracts import RIDE_NAMES
+from spendmart.contracts import EXPENSE_SCHEMA, RIDE_NAMES, RIDE_SCHEMA
 from spendmart.operators import tables as TB
+from spendmart.operators.quality import QualityCheckError
+from spendmart.plans import pipelines as PL
 from spendmart.plans.ride_archives import LoadRefused, load_ride_archives
 from spendmart.session import new_run_dir
 from spendmart.sources.landing import read_csv_snapshots
 from spendmart.sources.zip_records import csv_records
+from spendmart.streaming import feeds
 
 
 def test_records():
@@ -68,3 +71,23 @@ def test_bad_records_of_all_archives_count_together(spark, tmp_path):
     assert not TB.table_exists(spark, f"{root}/raw_rides")
     reasons = spark.read.parquet(f"{root}/quarantine/rides").select("reason")
     assert sorted(r[0] for r in reasons.collect()) == ["encoding", "field_count", "field_count"]
+
+
+def test_empty_feeds_are_named(spark, tmp_path):
+    root = new_run_dir(spark, "empty-feeds")
+    lines, pages = (spark.createDataFrame([], schema) for schema in (feeds.LINES_SCHEMA, feeds.PAGES_SCHEMA))
+    with pytest.raises(QualityCheckError, match="ride_feed_lines"):
+        PL.ingest_rides(spark, lines, spark.createDataFrame([], RIDE_SCHEMA), root)
+    with pytest.raises(QualityCheckError, match="expense_pages"):
+        PL.run_expense_loads(spark, pages, spark.createDataFrame([], EXPENSE_SCHEMA), root)
+    with pytest.raises(QualityCheckError, match=str(tmp_path)):
+        load_ride_archives(spark, str(tmp_path), root)
+
+
+def test_a_delivery_that_comes_again_is_quarantined_once(spark):
+    root, good = new_run_dir(spark, "quarantine"), ride(1, "x")
+    texts = ["header", good, "short", good]
+    lines = spark.createDataFrame([("a.zip", None, "corridas.csv", i, t) for i, t in enumerate(texts, 1)], feeds.LINES_SCHEMA)
+    for _ in range(2):
+        PL.ingest_rides(spark, lines, spark.createDataFrame([], RIDE_SCHEMA), root)
+    assert [r["line_no"] for r in spark.read.parquet(f"{root}/quarantine/rides").collect()] == [3]
