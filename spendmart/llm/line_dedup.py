@@ -69,9 +69,11 @@ def dropped_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, counts: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
     """``docs`` with ``text`` cut to the lines that stay, and n_lines, n_dropped; one row for each row.
 
+    ``counts`` gives these two other names, for ``docs`` that have such columns; else theirs are replaced.
+
     A missing or empty text is one empty line.  A document that loses every line stays, empty.
     """
     lost = dropped_lines(docs, min_chars).withColumnsRenamed({"doc_id": "_id", "text_key": "_key", "lost": "_lost"})
@@ -81,8 +83,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
         .withColumn("_lines", text_lines())
         .withColumn("_kept", kept)
         .withColumns({
-            "n_lines": F.size("_lines").cast("long"),
-            "n_dropped": (F.size("_lines") - F.size("_kept")).cast("long"),
+            counts[0]: F.size("_lines").cast("long"),
+            counts[1]: (F.size("_lines") - F.size("_kept")).cast("long"),
             "text": F.array_join("_kept", "\n"),
         })
         .drop("_id", "_key", "_lost", "_lines", "_kept")

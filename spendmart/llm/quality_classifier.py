@@ -131,16 +131,16 @@ def fit_quality(docs: DataFrame, good_ids: DataFrame, fit_texts: int = FIT_TEXTS
     return fit_features(good, sampled(docs)) if len(good) else None
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """``docs`` with ``score``: how likely each whole text is good, 0 to 1.
+def score_quality(docs: DataFrame, model: QualityModel | None, column: str = "score") -> DataFrame:
+    """``docs`` with how likely each whole text is good, 0 to 1, as ``column``, which replaces one of that name.
 
     A missing text is scored as an empty one.  Without a model every text scores 1.
     """
     if model is None:
-        return docs.withColumn("score", F.lit(1.0))
+        return docs.withColumn(column, F.lit(1.0))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.array([features(t) for t in texts]).reshape(len(texts), -1)))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))

@@ -34,3 +34,18 @@ def test_stages_keep_columns_and_good_documents(spark, tiny_dir):
     assert len(good & kept[0]) >= 0.97 * len(good)
     assert kept[1] == kept[0] and kept[2] == expected
     assert docs.where("NOT restored").isEmpty()
+
+
+def test_stages_leave_other_columns_alone(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").selectExpr("*", "doc_id AS score", "-doc_id AS n_lines", "doc_id + 1 AS n_dropped")
+    for _, apply in CP.STAGES[:2]:
+        docs = apply(spark, docs, tiny_dir)
+    assert docs.count() and docs.where("score <> doc_id OR n_lines <> -doc_id OR n_dropped <> doc_id + 1").isEmpty()
+
+
+def test_stages_take_an_empty_table(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").limit(0)
+    run = new_run_dir(spark, "test")
+    for _, apply in CP.STAGES:
+        docs = stage(spark, apply(spark, docs, tiny_dir), run, "docs")
+        assert docs.isEmpty()
