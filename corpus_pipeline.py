@@ -31,12 +31,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Drop documents that the quality classifier scores under LEAST_QUALITY."""
     ship_package(spark, spendmart)
     model = fit_quality(docs, read_input(spark, tables_dir, "labels").where("quality = 1"))
-    return score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
+    return score_quality(docs, model, "_quality").where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut lines that an earlier document has; one that loses all of its lines stays, empty."""
-    return with_length(drop_repeated_lines(docs), docs.columns)
+    return with_length(drop_repeated_lines(docs, counts=("_n_lines", "_n_dropped")), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
