@@ -114,7 +114,7 @@ def _when(code: str, value: str) -> str:
 
 
 _LEAF = "coalesce(" + ", ".join(_when(f"co_siorg_n0{i}", f"co_siorg_n0{i}") for i in (7, 6, 5, 4))
-_LEAF_CODE_SQL = _LEAF + ", '')"
+LEAF_CODE_SQL = _LEAF + ", '')"
 _COST_CENTER_SQL = _LEAF + ", co_siorg_n04)"
 _LEAF_NAME_SQL = "coalesce(" + ", ".join(_when(f"co_siorg_n0{i}", f"ds_siorg_n0{i}") for i in (7, 6, 5, 4)) + ", '')"
 _L1 = "co_siorg_n04"
@@ -141,7 +141,7 @@ FROM (SELECT *, {_PATH_SQL} FROM public_expenses)
 
 DEEPEST_COST_CENTER_SQL = f"""
 SELECT co_siorg_n04, ds_siorg_n04, co_siorg_n05, ds_siorg_n05, co_siorg_n06, ds_siorg_n06, co_siorg_n07, ds_siorg_n07,
-  {_LEAF_CODE_SQL} AS leaf_code, {_LEAF_NAME_SQL} AS leaf_name, {_COST_CENTER_SQL} AS cost_center
+  {LEAF_CODE_SQL} AS leaf_code, {_LEAF_NAME_SQL} AS leaf_name, {_COST_CENTER_SQL} AS cost_center
 FROM public_expenses
 """
 
@@ -151,7 +151,7 @@ SENTINEL_LEVELS_SQL = "SELECT " + ", ".join(
 ) + ", me_referencia, an_referencia, va_custo FROM public_expenses"
 
 DIM_COST_CENTERS_SQL = f"""
-SELECT id, min(name) AS name FROM (SELECT {_LEAF_CODE_SQL} AS id, {_LEAF_NAME_SQL} AS name FROM public_expenses) GROUP BY id
+SELECT id, min(name) AS name FROM (SELECT {LEAF_CODE_SQL} AS id, {_LEAF_NAME_SQL} AS name FROM public_expenses) GROUP BY id
 """
 
 DIM_COST_CENTERS_RELATIONSHIP_SQL = f"""

@@ -216,17 +216,21 @@ def monthly_agency_rides(raw: DataFrame) -> DataFrame:
     return out.withColumn("cost_per_kilometer", ratio_trunc(F.col("total_cost"), F.col("total_distance")))
 
 
-def latest_rides(raw: DataFrame) -> DataFrame:
-    """One row per ride that covered a distance: its greatest version, by confirmation time first.
+def latest_versions(raw: DataFrame) -> DataFrame:
+    """One raw row per ride that covered a distance: its greatest version, by confirmation time first.
 
-    Rides go by base and number; without a number, each distinct row is a ride.  Each has its
-    request's id and times, so the daily fact needs no join.
+    Rides go by base and number; without a number, each distinct row is a ride.
     """
     rides = positive(raw, "km_total").select(*RIDE_NAMES)
     version = F.max(F.struct(F.col("ateste_setorial_data").alias("confirmed"), F.struct(*RIDE_NAMES).alias("row")))
     numbered = rides.where("qru_corrida IS NOT NULL").groupBy("base_origem", "qru_corrida").agg(version["row"].alias("row")).select("row.*")
     others = rides.where("qru_corrida IS NULL").distinct()
-    return numbered.withColumn("id", null_safe_key("base_origem", "qru_corrida")).union(others.withColumn("id", null_safe_key(*RIDE_NAMES))).select(
+    return numbered.withColumn("id", null_safe_key("base_origem", "qru_corrida")).union(others.withColumn("id", null_safe_key(*RIDE_NAMES)))
+
+
+def latest_rides(raw: DataFrame) -> DataFrame:
+    """The ride dimension over ``latest_versions``, with each ride's request id and times, so the daily fact needs no join."""
+    return latest_versions(raw).select(
         "id",
         null_safe_key("data_abertura", "nome_orgao").alias("request_id"),
         F.col("data_abertura").alias("requested_at"),
