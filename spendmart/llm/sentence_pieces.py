@@ -1,15 +1,19 @@
-"""SentencePiece encoding with the n best segmentations of every text, and decoding.
+"""SentencePiece encoding, with the n best segmentations of every text beside it, and decoding.
+
+A text's ids are the sentencepiece library's own.  A BPE model merges by rank, so they need not be
+the most likely segmentation, nor do they tell of others, as training with varied ones needs.
 
 All ways to cut a text into pieces form a lattice.  A forward Viterbi pass gives the best score
 up to every place; an A* search that goes backwards from the end uses these as its exact
 estimates, so it only ever follows paths that are among the n best.  No piece crosses from a
 letter to a mark or into white space, so the Viterbi pass runs part by part, and repeated parts are
-looked up.  It also tells what a part's second choice costs.  Only the n - 1 parts where that is
+looked up, as are the library's ids of a part.  It also tells what a part's second choice costs.  Only the n - 1 parts where that is
 least can differ in one of the n best, so the A* search runs over these alone.
 """
 
 from __future__ import annotations
 
+import gc
 import heapq
 import math
 import re
@@ -22,7 +26,7 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 
-CACHED_PARTS = 800_000
+CACHED_PARTS = 200_000
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 BY_SPACE = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -56,7 +60,10 @@ def n_best(edges: Sequence[Sequence[Edge]], n: int) -> list[tuple[float, list]]:
 
 
 class PieceLattice(dict):
-    """Maps a part of a text to (ids of its best segmentation, its score, cost of the second best)."""
+    """Maps a part of a text to (ids of its best segmentation, its score, cost of the second best, the library's ids).
+
+    Once it holds CACHED_PARTS it becomes the older half of the lookup, and parts that come again move back.
+    """
 
     def __init__(self, model: str, n: int):
         pieces = sentencepiece.SentencePieceProcessor(model_file=model)
@@ -64,7 +71,10 @@ class PieceLattice(dict):
         scores = np.array([pieces.get_score(i) for i in every])
         if (scores == np.round(scores)).all():  # a BPE model's merge ranks: frequency falls with rank
             scores = -np.log(2 - scores)
+            scores -= np.log(np.exp(scores).sum())
         self.n = n
+        self.library = pieces
+        self.older: dict[str, tuple] = {}
         self.bytes = {int(pieces.id_to_piece(i)[3:-1], 16): i for i in every if pieces.is_byte(i)}
         self.pieces = {pieces.id_to_piece(i): (i, float(scores[i])) for i in every if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))}
         self.unknown = (pieces.unk_id(), float(scores.min()) - UNKNOWN_PENALTY)
@@ -77,6 +87,7 @@ class PieceLattice(dict):
         self.chosen: dict[str, list[tuple[float, bytes]]] = {}
         self.text_of = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.cut = self.cutter()
+        self.before_part = 4 * len(pieces.encode("\n"))
 
     def cutter(self) -> re.Pattern:
         """Cuts a text between letters and marks if no piece holds both, else at white space only."""
@@ -95,9 +106,17 @@ class PieceLattice(dict):
             out.append(ending)
         return out
 
-    def __missing__(self, part: str) -> tuple[bytes, float, float]:
+    def library_ids(self, part: str) -> bytes:
+        """The library's ids of a part inside a text: no piece crosses the line break put before it."""
+        return np.array(self.library.encode("\n" + part.replace(SPACE, " ")), "<i4").tobytes()[self.before_part :]
+
+    def __missing__(self, part: str) -> tuple[bytes, float, float, bytes]:
         if len(self) >= CACHED_PARTS:
+            self.older = dict(self)
             self.clear()
+        if found := self.older.pop(part, None):
+            self[part] = found
+            return found
         size = len(part)
         edges = self.matcher.iter(part)
         if not self.single.issuperset(part):
@@ -118,7 +137,8 @@ class PieceLattice(dict):
             at, ids = back[at]
             path.append(ids)
         path.reverse()
-        found = (b"".join(path), best[size - 1], best[size - 1] - second[size - 1])
+        ids, own = b"".join(path), self.library_ids(part)
+        found = (ids, best[size - 1], best[size - 1] - second[size - 1], ids if own == ids else own)
         if size <= 64:
             self[part] = found
         return found
@@ -130,7 +150,7 @@ class PieceLattice(dict):
         """The n best segmentations of a part, from the one that the lookup has."""
         found = self.chosen.get(part)
         if found is None:
-            own, score, _ = self[part]
+            own, score, *_ = self[part]
             every = [(s, np.array([i for ids in path for i in ids], "<i4").tobytes()) for s, path in n_best(self.edges(part), self.n)]
             found = [(score, own), *(x for x in every if x[1] != own)][: self.n]
             if len(self.chosen) >= CACHED_PARTS // 8:
@@ -139,26 +159,25 @@ class PieceLattice(dict):
                 self.chosen[part] = found
         return found
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, float, list[tuple[float, list]]]:
-        """Ids of the best segmentation, its score, and the next best ones as changes to it.
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, float, list[tuple[float, list]]]:
+        """The library's ids, those of the best segmentation, its score, and the next best ones as changes to it.
 
         A change (from, to, ids) puts other ids in place of those from ``from`` up to ``to``.
         """
         if not text:
-            return np.zeros(0, "i4"), 0.0, []
+            return np.zeros(0, "i4"), np.zeros(0, "i4"), 0.0, []
         parts = self.cut.findall(SPACE + text.replace(" ", SPACE))
         found = list(map(self.__getitem__, parts))
-        own_ids, scores, second = zip(*found, strict=True)
-        ids = np.frombuffer(b"".join(own_ids), "<i4")
+        best, scores, second, library = zip(*found, strict=True)
         total = math.fsum(scores)
-        at = np.sort(np.argsort(second, kind="stable")[: self.n - 1])
-        ends = np.cumsum(list(map(len, own_ids))) // 4
-        lattice = [[(k, score - found[i][1], (i, own)) for score, own in self.choices(parts[i])] for k, i in enumerate(at)]
+        at = np.sort(np.argsort(np.array(second), kind="stable")[: self.n - 1]).tolist()
+        lattice = [[(k, score - scores[i], (i, own)) for score, own in self.choices(parts[i])] for k, i in enumerate(at)]
+        starts = {i: len(b"".join(best[:i])) // 4 for i in at}
         others = []
         for loss, path in n_best(lattice, self.n)[1:]:
-            changes = [(int(ends[i]) - len(found[i][0]) // 4, int(ends[i]), np.frombuffer(own, "<i4").tolist()) for i, own in path if own != found[i][0]]
+            changes = [(starts[i], starts[i] + len(best[i]) // 4, np.frombuffer(own, "<i4").tolist()) for i, own in path if own != best[i]]
             others.append((total + loss, changes))
-        return ids, total, others
+        return np.frombuffer(b"".join(library), "<i4"), np.frombuffer(b"".join(best), "<i4"), total, others
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of any segmentation, without the space that encoding puts before it."""
@@ -172,9 +191,10 @@ def piece_lattice(model: str, n: int) -> PieceLattice:
 
 
 def encode_pieces(docs: DataFrame, model: str, n: int = 3) -> DataFrame:
-    """``docs`` (doc_id, text) -> doc_id, ids, score, others, restored, one row for each row.
+    """``docs`` (doc_id, text) -> doc_id, ids, best, score, others, restored, one row for each row.
 
-    ``others`` are the next best of the ``n`` best segmentations, as changes to ``ids``.
+    ``ids`` are the sentencepiece library's.  ``best`` is the segmentation with the highest
+    ``score``, and ``others`` are the next of the ``n`` best, as changes to ``best``.
     ``restored`` says whether decoding gives the text back; only U+2581, which stands for a
     space in pieces, doesn't survive.  A missing text has no ids, like an empty one.
     """
@@ -184,17 +204,22 @@ def encode_pieces(docs: DataFrame, model: str, n: int = 3) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                rows = [(*lattice.encode(t), t or "") for t in part["text"]]
+                gc.disable()  # nothing here is cyclic, and passes over the lookup take a quarter of the time
+                try:
+                    rows = [(*lattice.encode(t), t or "") for t in part["text"]]
+                finally:
+                    gc.enable()
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].to_numpy(),
                     "ids": [r[0] for r in rows],
-                    "score": [r[1] for r in rows],
-                    "others": [[{"score": s, "changes": [{"from": a, "to": b, "ids": own} for a, b, own in c]} for s, c in r[2]] for r in rows],
-                    "restored": [lattice.decode(r[0]) == r[3] for r in rows],
+                    "best": [r[1] for r in rows],
+                    "score": [r[2] for r in rows],
+                    "others": [[{"score": s, "changes": [{"from": a, "to": b, "ids": own} for a, b, own in c]} for s, c in r[3]] for r in rows],
+                    "restored": [lattice.decode(r[0]) == r[4] for r in rows],
                 })
 
     return docs.select("doc_id", "text").mapInPandas(
-        encode, "doc_id long, ids array<int>, score double, others array<struct<score:double,changes:array<struct<from:int,to:int,ids:array<int>>>>>, restored boolean"
+        encode, "doc_id long, ids array<int>, best array<int>, score double, others array<struct<score:double,changes:array<struct<from:int,to:int,ids:array<int>>>>>, restored boolean"
     )
 
 

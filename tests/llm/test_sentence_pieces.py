@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from spendmart.llm import sentence_pieces as SP
 
@@ -26,7 +27,7 @@ def test_n_best_equal_all_paths(model, text):
     lattice = SP.PieceLattice(model, 5)
     edges = lattice.edges(SP.SPACE + text.replace(" ", SP.SPACE))
     every = sorted(all_paths(edges, len(edges)), reverse=True)
-    ids, score, others = lattice.encode(text)
+    _, ids, score, others = lattice.encode(text)
     assert [score, *(s for s, _ in others)] == pytest.approx([s for s, _ in every[:5]])
     known = {own: s for s, own in every}
     assert known[tuple(ids)] == pytest.approx(score)
@@ -45,6 +46,19 @@ def test_texts_survive(spark, model):
     rows = {r["doc_id"]: r for r in encoded.collect()}
     assert len(rows) == len(texts) + 1
     assert [i for i, r in rows.items() if not r["restored"]] == [len(texts) - 1]
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert [rows[i]["ids"] for i in range(len(texts))] == [library.encode(t or "") for t in texts]
     back = {r["doc_id"]: r["text"] for r in SP.decode_pieces(encoded, model).collect()}
     assert [back[i] for i in range(len(texts))] == [(t or "").replace(SP.SPACE, " ") for t in texts]
     assert SP.encode_pieces(docs.limit(0), model).collect() == []
+
+
+def test_ids_equal_the_library_on_documents(spark, small_dir, model):
+    """The lookup is made so small that parts leave it and come back."""
+    texts = [r["text"] for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()]
+    library, lattice = sentencepiece.SentencePieceProcessor(model_file=model), SP.PieceLattice(model, 3)
+    for text in texts:
+        assert lattice.encode(text)[0].tolist() == library.encode(text or "")
+        if len(lattice) > 500:
+            lattice.older = dict(lattice)
+            lattice.clear()
