@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmart.contracts import RIDE_NAMES, RIDE_TIMES
+from spendmart.contracts import RIDE_KEY, RIDE_NAMES, RIDE_TIMES
 from spendmart.functions.keys import null_safe_key, surrogate_key
 from spendmart.functions.numeric import avg_trunc_decimal, avg_trunc_long, ratio_trunc
 from spendmart.functions.time import day_of_week, minutes_between, weekend_flag
@@ -229,8 +229,18 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 def latest_rides(raw: DataFrame) -> DataFrame:
-    """The ride dimension over ``latest_versions``, with each ride's request id and times, so the daily fact needs no join."""
-    return latest_versions(raw).select(
+    """The ride dimension over ``latest_versions``, with each ride's request id and times, so the daily fact needs no join.
+
+    Versions compare column by column, so the columns after the last one that is used here can't change the result.
+    They are left out, which more than halves what is shuffled; rides without a number carry their id instead.
+    """
+    rides = positive(raw, "km_total")
+    used = RIDE_NAMES[: RIDE_NAMES.index("data_final") + 1]
+    version = F.max(F.struct("ateste_setorial_data", *[c for c in used if c not in RIDE_KEY]))
+    numbered = rides.where("qru_corrida IS NOT NULL").groupBy(*RIDE_KEY).agg(version.alias("row"))
+    numbered = numbered.select(null_safe_key(*RIDE_KEY).alias("id"), "row.*")
+    others = rides.where("qru_corrida IS NULL").select(null_safe_key(*RIDE_NAMES).alias("id"), *numbered.columns[1:]).distinct()
+    return numbered.union(others).select(
         "id",
         null_safe_key("data_abertura", "nome_orgao").alias("request_id"),
         F.col("data_abertura").alias("requested_at"),
