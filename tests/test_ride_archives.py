@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendmart.contracts import EXPENSE_SCHEMA, RIDE_NAMES, RIDE_SCHEMA
 from spendmart.operators import tables as TB
@@ -14,7 +16,7 @@ from spendmart.plans import pipelines as PL
 from spendmart.plans.ride_archives import LoadRefused, load_ride_archives
 from spendmart.session import new_run_dir
 from spendmart.sources.landing import read_csv_snapshots
-from spendmart.sources.zip_records import csv_records
+from spendmart.sources.zip_records import csv_records, read_zip_records
 from spendmart.streaming import feeds
 
 
@@ -62,6 +64,43 @@ def test_load_from_archives(spark, tmp_path):
         load_ride_archives(spark, str(source), root)
 
 
+def flushed_archive(path, pieces, monkeypatch):
+    """A member that starts afresh after each piece, as tools that compress in parallel write it."""
+
+    class Flushing:
+        def __init__(self):
+            self.packer = zlib.compressobj(wbits=-15)
+
+        def compress(self, data):
+            return self.packer.compress(data) + self.packer.flush(zlib.Z_FULL_FLUSH)
+
+        def flush(self):
+            return self.packer.flush()
+
+    with monkeypatch.context() as patched:
+        patched.setattr(zipfile, "_get_compressor", lambda *_: Flushing())
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as out, out.open("corridas.csv", "w") as member:
+            for piece in pieces:
+                member.write(piece)
+
+
+def test_tasks_share_an_archive_that_starts_afresh(spark, tmp_path, monkeypatch):
+    # Made-up records; in b.zip a quoted line break stands wherever the member starts afresh, and c.zip never does.
+    pieces = [b"".join(b'%d,"x\ny",%d\r\n' % (n, n * n) for n in range(k * 500, k * 500 + 500)) for k in range(20)]
+    flushed_archive(tmp_path / "a.zip", pieces, monkeypatch)
+    flushed_archive(tmp_path / "b.zip", [b'y",1\r\n' + piece + b'1,"x\n' for piece in pieces], monkeypatch)
+    with zipfile.ZipFile(tmp_path / "c.zip", "w", zipfile.ZIP_DEFLATED) as out:
+        out.writestr("corridas.csv", b"".join(pieces))
+    read = read_zip_records(spark, str(tmp_path), "corridas.csv", piece_bytes=4000)
+    rows = [tuple(r) for r in read.select(F.spark_partition_id(), "archive", "line_no", "line", "damage").collect()]
+    for archive in ("a.zip", "b.zip", "c.zip"):
+        with zipfile.ZipFile(tmp_path / archive) as zipped, zipped.open("corridas.csv") as stream:
+            expected = [(n, *record) for n, record in enumerate(csv_records(stream, "utf-8"), 1)]
+        assert sorted(tuple(r[2:]) for r in rows if r[1] == archive) == expected
+    assert len({r[0] for r in rows if r[1] == "a.zip"}) > 2
+    assert all(len({r[0] for r in rows if r[1] == archive}) == 1 for archive in ("b.zip", "c.zip"))
+
+
 def test_bad_records_of_all_archives_count_together(spark, tmp_path):
     source, root = tmp_path / "in", new_run_dir(spark, "archives")
     pack(source, "a.zip", [ride(1, "good"), ride(2, "é"), "short"], "latin-1")
