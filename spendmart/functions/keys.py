@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,3 +48,17 @@ def null_safe_key(*parts: Column | str) -> Column:
         for p in parts
     ]
     return F.sha2(F.concat_ws("\u0001", *texts), 256)
+
+
+def packed_id(name: str) -> Column:
+    """A hash id as bytes, half as long to shuffle; they are equal, and sort, as the ids do."""
+    return F.unhex(name).alias(name)
+
+
+def unpacked_id(name: str) -> Column:
+    return F.lower(F.hex(name)).alias(name)
+
+
+def repack(df: DataFrame, names: list[str], pack: Callable[[str], Column]) -> DataFrame:
+    """``df`` with its id columns ``names`` packed or unpacked in place."""
+    return df.select(*[pack(c) if c in names else c for c in df.columns])

@@ -29,10 +29,13 @@ def not_empty_report(df: DataFrame, table_name: str) -> DataFrame:
 def unique_key_report(df: DataFrame, table_name: str, column: str = "id") -> DataFrame:
     """Row count against distinct non-NULL ids in one aggregate; equal means unique.
 
-    One NULL id makes the counts differ, and an empty table passes.
+    One NULL id makes the counts differ, and an empty table passes.  Hash ids are compared as
+    bytes, half as long to shuffle; a first byte keeps them apart from other texts.
     """
+    value = F.col(column).cast("string")
+    packed = F.when(value.rlike("^(?:[0-9a-f]{2})+\\z"), F.concat(F.lit(b"\1"), F.unhex(value))).otherwise(F.concat(F.lit(b"\0"), F.encode(value, "utf-8")))
     return df.agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct(F.col(column)).alias("distinct_count")
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct(packed).alias("distinct_count")
     ).select(
         F.lit("unique_key").alias("check"),
         F.lit(table_name).alias("table_name"),

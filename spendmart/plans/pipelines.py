@@ -230,7 +230,7 @@ def _gated_build(
     vdir = TB.stage_version(spark, path)
     # The dimensions are independent Spark jobs: submit them together.
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
-        list(pool.map(lambda item: item[1].write.parquet(f"{vdir}/{item[0]}"), dims.items()))
+        list(pool.map(lambda item: item[1].write.parquet(f"{vdir}/{item[0]}", compression=TB.COMPRESSION), dims.items()))
     staged = {name: spark.read.parquet(f"{vdir}/{name}") for name in dims}
     report = Q.not_empty_report(raw, raw_name)
     for name, df in staged.items():
@@ -238,7 +238,7 @@ def _gated_build(
     rows = report.collect()
     result = spark.createDataFrame(rows, REPORT_SCHEMA)
     if all(r["passed"] for r in rows):
-        make_fact(staged).write.parquet(f"{vdir}/{fact_name}")
+        make_fact(staged).write.parquet(f"{vdir}/{fact_name}", compression=TB.COMPRESSION)
         TB.commit_version(spark, path, vdir)
     elif raise_on_failure:
         Q.require(rows)

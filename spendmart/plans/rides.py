@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendmart.contracts import RIDE_KEY, RIDE_NAMES, RIDE_TIMES
-from spendmart.functions.keys import null_safe_key, surrogate_key
+from spendmart.functions.keys import null_safe_key, packed_id, repack, surrogate_key, unpacked_id
 from spendmart.functions.numeric import avg_trunc_decimal, avg_trunc_long, ratio_trunc
 from spendmart.functions.time import day_of_week, minutes_between, weekend_flag
 from spendmart.operators.dedup import distinct_values, one_per_key, positive
@@ -44,7 +44,7 @@ def request_rows(raw: DataFrame) -> DataFrame:
 
 def dim_requests(raw: DataFrame) -> DataFrame:
     """Distinct requests over all eight columns; one id may sit on several rows."""
-    return request_rows(raw).distinct()
+    return repack(repack(request_rows(raw), ["id"], packed_id).distinct(), ["id"], unpacked_id)
 
 
 def dim_requests_corrected(raw: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def ride_rows(raw: DataFrame) -> DataFrame:
 
 def dim_rides(raw: DataFrame) -> DataFrame:
     """One row per ride id among rides with a positive distance."""
-    return one_per_key(ride_rows(raw), ["id"])
+    ids = ["id", "request_id"]
+    return repack(one_per_key(repack(ride_rows(raw), ids, packed_id), ["id"]), ids, unpacked_id)
 
 
 def dim_rides_corrected(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from spendmart.contracts import EXPENSE_SCHEMA, RIDE_SCHEMA
 from spendmart.jobs import expense_star, stars
 from spendmart.operators import tables as TB
-from spendmart.operators.quality import QualityCheckError
+from spendmart.operators.quality import QualityCheckError, unique_key_report
 from spendmart.plans import expenses as E
 from spendmart.plans import pipelines as PL
 from spendmart.plans import rides as R
@@ -217,3 +218,13 @@ def test_published_ride_star_needs_rides(spark, hand_rides):
     PL.publish_ride_star(spark, hand_rides, root)
     rides = TB.read_table(spark, f"{root}/ride_star_latest", "dim_rides")
     assert rides.count() == TB.read_table(spark, f"{root}/ride_star_latest", "fact_daily_rides").agg(F.sum("rides_count")).first()[0]
+
+
+def test_hash_ids_are_stored_and_compared_as_half_their_text(spark, tmp_path):
+    ids = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    folder = TB.replace_table(spark, ids, f"{tmp_path}/ids")
+    assert sum(f.stat().st_size for f in Path(folder).glob("data/*.parquet")) < 45 * 20_000
+    # Made-up ids that would be equal if only some were read as bytes.
+    texts = spark.createDataFrame([("61",), ("a",), ("AB",), ("ab",), ("ab\n",), ("",), ("0",), ("00",), ("ab",), (None,)], "id string")
+    for table, distinct in ((ids, 20_000), (texts, 8)):
+        assert unique_key_report(table, "t").first()["distinct_count"] == distinct
