@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -62,3 +63,22 @@ def test_ids_equal_the_library_on_documents(spark, small_dir, model):
         if len(lattice) > 500:
             lattice.older = dict(lattice)
             lattice.clear()
+
+
+def test_new_words_are_encoded_together_and_as_one_by_one(model, monkeypatch):
+    draw = random.Random(5)
+    words = ["".join(draw.choices("aeinrst éß日🙂.,-\n7", k=draw.randint(1, 70))) for _ in range(800)]  # made up for the test
+    alone, together = SP.PieceLattice(model, 3), SP.PieceLattice(model, 3)
+    parts, numbers, _ = together.cut(words)
+    assert "".join(parts[i] for i in numbers) == "".join(" " + w for w in words)
+    monkeypatch.setattr(SP, "PARTS_AT_ONCE", 300)
+    assert together.find(parts) == [alone[p] for p in parts]
+
+    calls = []
+    plain = [p for p in parts if together.single.issuperset(p) and len(p) <= SP.LONG_PART]
+    fresh = SP.PieceLattice(model, 3)
+    encode = fresh.library.encode
+    monkeypatch.setattr(fresh.library, "encode", lambda *a, **b: calls.append(a) or encode(*a, **b))
+    fresh.encode("".join(plain))
+    assert len(fresh) > 500
+    assert len(calls) < 10

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,7 +24,9 @@ def spark_schema(ddl: str) -> pa.Schema:
 def _write_parts(table: pa.Table, folder: str, groups: list[list[int]], start: int = 0) -> None:
     os.makedirs(folder, exist_ok=True)
     for i, idx in enumerate(groups, start=start):
-        pq.write_table(table.take(idx), f"{folder}/part-{i:05d}.parquet")
+        path = f"{folder}/part-{i:05d}.parquet"
+        pq.write_table(table.take(idx), path)
+        os.utime(path, (time.time() - 1000 + i,) * 2)  # files are read in the order of their times, which may else be equal
 
 
 def test_ride_stream_split_and_restart(spark, small_dir):
