@@ -5,15 +5,17 @@ Each merge rank has a bucket of the positions where a pair of that rank begins.
 hierarchical bitmap tells which buckets hold any, so the lowest rank is found by the first bits set in two
 words, however long the part is.  A merge changes the pairs beside it; what their
 buckets held of them is stale then, and skipped when its turn comes.  So a part takes time in
-proportion to its length, give or take the order within a bucket.  Parts that come again are looked up.
+proportion to its length, give or take the order within a bucket.  Parts that come again are looked up,
+and the new ones of many texts go through one queue together, which costs far less than a queue for each.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,9 @@ from pyspark.sql import DataFrame
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_PARTS = 300_000
 CACHED_CHARS = 64
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
+MERGED_BYTES = 100_000  # so few that the linked list stays in a processor's cache
+BETWEEN = b"\xff"  # no UTF-8 text holds it
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
 BITS = [1 << i for i in range(1 << WORD_BITS)]
@@ -48,6 +52,15 @@ class RankQueue:
         self.words[rank >> WORD_BITS] |= BITS[rank & WORD_MASK]
         self.top |= 1 << (rank >> WORD_BITS)
 
+    def fill(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Push many at once, with ascending positions, into an empty queue."""
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order].tolist()
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for rank, (first, end) in zip(ranks[starts].tolist(), pairwise([*starts.tolist(), len(positions)]), strict=True):
+            self.push(rank, positions[first])
+            self.buckets[rank] = positions[first:end]  # ascending, so a heap
+
     def pop(self) -> tuple[int, int]:
         """The next rank and position; ``top`` is 0 when nothing is left."""
         top = self.top
@@ -65,61 +78,81 @@ class RankQueue:
 
 
 class BytePairs(dict):
-    """Maps a part of a text to its ids, as little-endian unsigned 32-bit integers."""
+    """Maps a part of a text to its ids, as little-endian unsigned 32-bit integers.
+
+    Once it holds CACHED_PARTS it becomes the older half of the lookup, and parts that come again move back.
+    """
 
     def __init__(self, path: str, pattern: str = PATTERN):
         with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.queue = RankQueue(max(self.ranks.values()) + 1)
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.ranks = {token: rank for token, rank in ranks.items() if BETWEEN not in token}
+        self.older: dict[str, bytes] = {}
+        self.queue = RankQueue(max(ranks.values()) + 1)
         self.parts = regex.compile(pattern).findall
-
-    def merge(self, part: bytes) -> list[int]:
-        """Ids of one part, by merging the pair of the lowest rank, the leftmost first, until none is left."""
-        if part in self.ranks:
-            return [self.ranks[part]]
-        rank_of, push, pop, queue, size = self.ranks.get, self.queue.push, self.queue.pop, self.queue, len(part)
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        pair = [rank_of(part[i : i + 2]) for i in range(size)]  # the last is a single byte, which isn't a pair
-        pair[-1] = None
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                push(rank, i)
+        self.single = np.array([self.ranks.get(bytes([a]), -1) for a in range(256)])
+        self.double = np.array([self.ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
+
+    def merge(self, parts: list[bytes]) -> list[bytes]:
+        """Ids of each part: its own if it has one, or else by merging its pair of the lowest rank, the leftmost first, until none is left."""
+        data = BETWEEN.join([b"", *parts, b""])
+        rank_of, push, pop, queue = self.ranks.get, self.queue.push, self.queue.pop, self.queue
+        codes = np.frombuffer(data, "u1").astype("i8")
+        ranks = np.append(self.double[codes[:-1] << 8 | codes[1:]], -1)
+        at = np.flatnonzero(ranks >= 0)
+        queue.fill(ranks[at], at)
+        after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
+        pair, ids = ranks.tolist(), self.single[codes].tolist()
         while queue.top:
             rank, i = pop()
             if pair[i] != rank:
                 continue
-            gone = after[i]
+            gone, left = after[i], before[i]
             end = after[i] = after[gone]
-            before[end], pair[gone] = i, None
-            if end < size:
-                now = pair[i] = rank_of(part[i : after[end]])
-                if now is not None:
-                    push(now, i)
-            else:
-                pair[i] = None
-            left = before[i]
-            if left >= 0:
-                now = pair[left] = rank_of(part[left:end])
-                if now is not None:
-                    push(now, left)
-        out, i = [], 0
-        while i < size:
-            out.append(self.ranks[part[i : after[i]]])
-            i = after[i]
-        return out
+            before[end], ids[i], ids[gone], pair[gone] = i, rank, -1, -1
+            now = pair[i] = rank_of(data[i : after[end]], -1)
+            if now >= 0:
+                push(now, i)
+            now = pair[left] = rank_of(data[left:end], -1)
+            if now >= 0:
+                push(now, left)
+        # What is left between two separators are the ids of a part.
+        kept = np.array(ids)
+        ends = np.cumsum(kept >= 0)[codes == BETWEEN[0]] * 4
+        whole = kept[kept >= 0].astype("<u4").tobytes()
+        return [whole[a:b] if (own := rank_of(part)) is None else own.to_bytes(4, "little") for part, (a, b) in zip(parts, pairwise(ends.tolist()), strict=True)]
 
     def __missing__(self, part: str) -> bytes:
+        return self.merge([part.encode()])[0]
+
+    def learn(self, parts: set[str]) -> None:
+        """Add these parts to the lookup, but for long ones."""
         if len(self) >= CACHED_PARTS:
+            self.older = dict(self)
             self.clear()
-        found = np.array(self.merge(part.encode()), "<u4").tobytes()
-        if len(part) <= CACHED_CHARS:
-            self[part] = found
-        return found
+        new = []
+        for p in parts.difference(self):
+            if found := self.older.pop(p, None):
+                self[p] = found
+            elif len(p) <= CACHED_CHARS:
+                new.append(p)
+        if not new:
+            return
+        data = [p.encode() for p in new]
+        portion = np.cumsum(np.fromiter(map(len, data), "i8", len(data))) // MERGED_BYTES
+        for first, end in pairwise([0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(data)]):
+            self.update(zip(new[first:end], self.merge(data[first:end]), strict=True))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text; a missing text counts as empty."""
-        return b"".join(map(self.__getitem__, self.parts(text or "")))
+        return self.encode_many([text])[0]
+
+    def encode_many(self, texts: Sequence[str | None]) -> list[bytes]:
+        """What ``encode`` gives for each of these texts; their new parts are merged together."""
+        cut = [self.parts(t or "") for t in texts]
+        self.learn(set().union(*cut))
+        return [b"".join(map(self.__getitem__, parts)) for parts in cut]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -149,7 +182,7 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = PATTERN, decode: bo
         encoder = byte_pairs(ranks, pattern)
         for batch in batches:
             for piece in in_pieces(batch, "text"):
-                out = piece[["doc_id"]].assign(ids=[encoder.encode(t) for t in piece["text"]])
+                out = piece[["doc_id"]].assign(ids=encoder.encode_many(piece["text"].tolist()))
                 yield out.assign(decoded=[encoder.decode(i) for i in out["ids"]]) if decode else out
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary" + ", decoded binary" * decode)

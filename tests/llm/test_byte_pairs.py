@@ -56,5 +56,28 @@ def test_the_queue_gives_the_lowest_rank_and_leftmost_position():
     assert [queue.pop() for _ in rows] == sorted(rows) and not queue.top
 
 
+def test_new_parts_of_many_texts_are_merged_together(library, monkeypatch):
+    """The lookup is made so small that parts leave it and come back."""
+    monkeypatch.setattr(BP, "CACHED_PARTS", 500)
+    monkeypatch.setattr(BP, "MERGED_BYTES", 4000)
+    rng, own, calls = random.Random(3), BP.BytePairs(PATH), []
+    merge = own.merge
+    monkeypatch.setattr(own, "merge", lambda parts: calls.append(len(parts)) or merge(parts))
+    for _ in range(5):
+        texts = [" ".join("".join(rng.choices("aeinrstlé日🙂.7", k=rng.randint(1, 9))) for _ in range(20)) for _ in range(40)]
+        for _ in range(2):
+            assert [np.frombuffer(i, "<u4").tolist() for i in own.encode_many(texts)] == [library.encode_ordinary(t) for t in texts]
+    assert sum(calls) > 2000
+    assert len(calls) < 60
+
+
+def test_a_part_in_the_vocabulary_is_one_id_even_if_no_merges_lead_to_it(tmp_path):
+    tokens = [b"a", b"b", b"c", b"d", b"bc", b"abcd", b"\xff", b"d\xff"]
+    path = tmp_path / "own.tiktoken"
+    path.write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % i for i, t in enumerate(tokens)))
+    own = BP.BytePairs(str(path))
+    assert [np.frombuffer(i, "<u4").tolist() for i in own.encode_many(["abcd", "abcda", "d"])] == [[5], [0, 4, 3, 0], [3]]
+
+
 def test_no_rows(spark):
     assert BP.encode_texts(spark.createDataFrame([], "doc_id long, text string"), PATH).collect() == []
